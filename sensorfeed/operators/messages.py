@@ -86,7 +86,7 @@ def with_row_id(parsed: DataFrame) -> DataFrame:
     return parsed.select(random_uuid().alias("id"), *parsed.columns)
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed fields plus ``reason``: the first defect of a bad message, NULL when good.
 
     Reasons in order: ``null_payload`` (null or empty value), ``not_json``
@@ -106,7 +106,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(~kind.isin(et.KIND_OFFSET, et.KIND_LOCAL, et.KIND_EPOCH), F.lit("bad_time"))
         .when(temp.isNull() | F.isnan(temp), F.lit("bad_temperature"))
     )
-    return d.select("*", reason.alias("reason"), *typed_fields(doc, obj))
+    keep = keep if keep is not None else ["partition", "offset", "value"]
+    return d.select(*keep, reason.alias("reason"), *typed_fields(doc, obj))
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:

@@ -271,45 +271,86 @@ def heat_episodes(stored: DataFrame, threshold: float = 22.0, min_duration_minut
     )
 
 
+def _smooth_sorted(alpha: float):
+    """Per-partition EWMA over rows sorted by (station, bucket, timestamp).
+
+    Each (station, bucket) run starts from its own first reading; the running
+    value is kept across Arrow batches, so a run split between batches is
+    smoothed as one.
+    """
+    q = 1.0 - alpha
+
+    def run(batches):
+        key, value, k = None, 0.0, 0
+        for pdf in batches:
+            stations = pdf["station"].tolist()
+            buckets = pdf["_bucket"].tolist()
+            temps = pdf["temperature"].tolist()
+            local, ks = [], []
+            for st, b, x in zip(stations, buckets, temps):
+                if (st, b) == key:
+                    value = alpha * x + q * value
+                    k += 1
+                else:
+                    key, value, k = (st, b), x, 0
+                local.append(value)
+                ks.append(k)
+            yield pdf.assign(_k=ks, _local=local)
+
+    return run
+
+
+def _stitch_buckets(alpha: float):
+    """Per-partition fold over (station, bucket) summaries sorted by station and bucket.
+
+    For each bucket, ``_delta`` is the end value of the station's previous
+    bucket minus this bucket's first reading (0 for a station's first bucket).
+    """
+    q = 1.0 - alpha
+
+    def run(batches):
+        station, end = None, None
+        for pdf in batches:
+            deltas = []
+            for st, last, n, x0 in zip(pdf["station"].tolist(), pdf["_last"].tolist(),
+                                       pdf["_n"].tolist(), pdf["_x0"].tolist()):
+                if st != station:
+                    station, end = st, last
+                    deltas.append(0.0)
+                else:
+                    deltas.append(end - x0)
+                    end = last + (q ** n) * (end - x0)
+            yield pd.DataFrame({"station": pdf["station"], "_bucket": pdf["_bucket"], "_delta": deltas})
+
+    return run
+
+
 def ewma_temperature(stored: DataFrame, alpha: float = 0.2) -> DataFrame:
     """Exponentially weighted moving average per station over readings in time order.
 
     ``ewma`` of the first reading is its temperature; each later one is
-    ``alpha * t + (1 - alpha) * previous``.  Each (station, day) is smoothed in
-    a pandas group starting from its own first reading; the carry-in from
-    earlier days is then added exactly, since a start-value change ``d`` shifts
-    the k-th value by ``(1 - alpha)^(k + 1) * d``.
+    ``alpha * t + (1 - alpha) * previous``, irrespective of the time between
+    readings.  Each (station, day) is smoothed from its own first reading in
+    one sorted pass per partition; the carry-in from earlier days is then
+    added exactly, since changing the start value by ``d`` changes the k-th
+    value by ``(1 - alpha)^(k + 1) * d``.  The day-end fold runs over one row
+    per station and day.
     """
     q = 1.0 - alpha
     c = collapsed_mean(stored)
-    local_schema = "station string, _bucket long, timestamp timestamp, temperature double, _k long, _local double"
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("timestamp").reset_index(drop=True)
-        pdf["_k"] = range(len(pdf))
-        pdf["_local"] = pdf["temperature"].ewm(alpha=alpha, adjust=False).mean().to_numpy()
-        return pdf[["station", "_bucket", "timestamp", "temperature", "_k", "_local"]]
-
-    local = c.groupBy("station", seq.BUCKET).applyInPandas(smooth, local_schema)
+    local = c.sortWithinPartitions("station", seq.BUCKET, "timestamp").mapInPandas(
+        _smooth_sorted(alpha),
+        "station string, _bucket long, timestamp timestamp, temperature double, _k long, _local double",
+    )
     summary = local.groupBy("station", seq.BUCKET).agg(
         F.max_by("_local", "_k").alias("_last"), F.count(F.lit(1)).alias("_n"),
         F.min_by("temperature", "_k").alias("_x0"),
     )
-
-    def stitch(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One row per day of one station: fold the day-end values in order.
-        pdf = pdf.sort_values("_bucket").reset_index(drop=True)
-        deltas, end = [], None
-        for last, n, x0 in zip(pdf["_last"], pdf["_n"], pdf["_x0"]):
-            if end is None:
-                deltas.append(0.0)
-                end = last
-            else:
-                deltas.append(end - x0)
-                end = last + (q ** n) * (end - x0)
-        return pd.DataFrame({"station": pdf["station"], "_bucket": pdf["_bucket"], "_delta": deltas})
-
-    deltas = summary.groupBy("station").applyInPandas(stitch, "station string, _bucket long, _delta double")
+    deltas = (
+        summary.repartition("station")
+        .sortWithinPartitions("station", seq.BUCKET)
+        .mapInPandas(_stitch_buckets(alpha), "station string, _bucket long, _delta double")
+    )
     out = local.join(deltas, on=["station", seq.BUCKET], how="inner")
     ewma = F.col("_local") + F.pow(F.lit(q), F.col("_k") + 1) * F.col("_delta")
     return out.select("station", "timestamp", "temperature", ewma.alias("ewma"))
