@@ -146,7 +146,9 @@ def parse_rainfall(messages: DataFrame) -> DataFrame:
 
 def keyed_readings(parsed: DataFrame) -> DataFrame:
     """Parsed rows with a station and a reading time, plus ``station`` (trimmed, upper-cased)."""
-    return parsed.where(F.col("station_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
+    from sensorfeed.functions.rows import keep_where
+
+    return keep_where(parsed, F.col("station_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
         "station", station_key(F.col("station_id"))
     )
 

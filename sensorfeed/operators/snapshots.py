@@ -29,6 +29,7 @@ from sensorfeed import schemas
 from sensorfeed.functions import event_time as et
 from sensorfeed.functions import json_values as jv
 from sensorfeed.functions.keys import random_uuid, station_key
+from sensorfeed.functions.rows import keep_where
 
 MESSAGE_JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -200,12 +201,14 @@ def valid_snapshots(responses: DataFrame) -> DataFrame:
 
 def first_item(responses: DataFrame) -> DataFrame:
     """Reading time text and reading count of the first item of each parsed snapshot."""
-    d = parse_snapshot_documents(successful_responses(responses))
-    return d.where(F.col("is_object") & (F.size("items") > 0)).select(
-        "snapshot_id",
+    d = parse_snapshot_documents(successful_responses(responses)).select(
+        "snapshot_id", "is_object", "items",
         jv.as_string(F.col("item_ts")).alias("item_ts"),
         F.size("readings").alias("n_readings"),
     )
+    return keep_where(d, F.col("is_object") & (F.size("items") > 0)).select(
+        "snapshot_id", "item_ts", "n_readings"
+    )
 
 
 def extract_stations(responses: DataFrame) -> DataFrame:
@@ -388,9 +391,8 @@ def snapshot_rejections(responses: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     for name, cond in reversed(flags):
         reason = F.when(cond, F.lit(name)).otherwise(reason)
-    return shaped.select("snapshot_id", "endpoint_id", "polled_at", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    d = shaped.select("snapshot_id", "endpoint_id", "polled_at", reason.alias("reason"))
+    return keep_where(d, F.col("reason").isNotNull())
 
 
 def duplicate_station_entries(responses: DataFrame) -> DataFrame:
@@ -440,6 +442,5 @@ def reading_station_sets(responses: DataFrame) -> DataFrame:
     stations = F.array_distinct(
         F.filter(F.transform("rd", lambda r: r["station_id"]), lambda x: x.isNotNull())
     )
-    return shaped.where(F.col("valid")).select(
-        "snapshot_id", "endpoint_id", "polled_at", "body", stations.alias("stations")
-    )
+    d = shaped.select("snapshot_id", "endpoint_id", "polled_at", "body", stations.alias("stations"), "valid")
+    return keep_where(d, F.col("valid")).drop("valid")

@@ -39,9 +39,13 @@ class LandedTables:
     def stored_readings(self) -> DataFrame:
         return self.table("stored_readings")
 
-    def topic_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The landed topic read as a stream: a file stand-in for a Kafka subscription."""
-        reader = self.spark.readStream.schema(schemas.TOPIC_SCHEMA)
+    def stream(self, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+        """A landed table read as a stream of its files (new files arrive as new batches)."""
+        reader = self.spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.path("topic_messages"))
+        return reader.parquet(self.folder)
+
+    def topic_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The landed topic read as a stream: a file stand-in for a Kafka subscription."""
+        return self.stream("topic_messages", schemas.TOPIC_SCHEMA, max_files_per_trigger)

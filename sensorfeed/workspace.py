@@ -7,20 +7,30 @@ fresh sub-folder, so nothing a job writes can collide with an earlier run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder from ``spark.checkpoint.dir``; fail if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Return the shared folder from ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A single-machine ``local[...]``
+    session without it (a test or a laptop run) gets a fresh scratch folder,
+    which is also registered as the session's checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sensorfeed-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
