@@ -143,10 +143,18 @@ def run_dedupe_readings(stream: DataFrame, folder: str, checkpoint: str,
 
 
 def watermarked_hourly_means(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Per station and hour window, emitted once the hour closes; later readings are dropped."""
-    k = keyed_stream(stream)
-    k = keep_where(k, msg.usable_temperature(F.col("temperature")))
-    w = k.withWatermark("timestamp", lateness).groupBy("station", F.window("timestamp", "1 hour")).agg(
+    """Per station and hour window, emitted once the hour closes; later readings are dropped.
+
+    The one watermark is on the reading time; landed copies of a position
+    carry the same reading time, so the position dedupe shares it.
+    """
+    air = stream.where(F.col("topic") == schemas.AIR_TEMPERATURE_TOPIC)
+    parsed = msg.parse_messages(air, keep=["partition", "offset"])
+    k = keep_where(parsed, F.col("station_id").isNotNull() & F.col("timestamp").isNotNull()
+                   & msg.usable_temperature(F.col("temperature")))
+    k = k.withColumn("station", station_key(F.col("station_id"))).withWatermark("timestamp", lateness)
+    k = k.dropDuplicatesWithinWatermark(["partition", "offset"])
+    w = k.groupBy("station", F.window("timestamp", "1 hour")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("mean_t")
     )
     return w.select("station", F.col("window.start").alias("window_start"),
