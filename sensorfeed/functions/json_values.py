@@ -55,8 +55,4 @@ def as_text(v: Column) -> Column:
 
     This is how a JSON number station id becomes its text ("7").
     """
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
+    return F.try_variant_get(v, "$", "string")

@@ -7,6 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorfeed import schemas
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A landed file written as one row group scans as one task, which leaves the
+    CPU-heavy parsing on one core.  Large inputs scan as many splits and are
+    returned unchanged, so this never reshuffles a big table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class LandedTables:
     """The input tables under one folder (``<folder>/<name>.parquet``).
 
@@ -22,7 +35,7 @@ class LandedTables:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return spread(self.spark.read.parquet(self.path(name)))
 
     def feed_endpoints(self) -> DataFrame:
         return self.table("feed_endpoints")
