@@ -40,9 +40,22 @@ def is_number(v: Column) -> Column:
     return k.isin(*_INTEGRAL_KINDS, *_FLOAT_KINDS) | k.startswith("DECIMAL")
 
 
+# Strings JSON writers use for non-finite doubles, and the values they stand for.
+NON_FINITE_TEXT = {"NaN": "NaN", "Infinity": "Infinity", "+Infinity": "Infinity", "-Infinity": "-Infinity",
+                   "+INF": "Infinity", "-INF": "-Infinity"}
+
+
 def as_double(v: Column) -> Column:
-    """A JSON number as a double; strings, booleans, nulls and objects give NULL."""
-    return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
+    """A JSON number as a double; other strings, booleans, nulls and objects give NULL.
+
+    The strings that stand for non-finite doubles (``"NaN"``, ``"Infinity"``,
+    ...) give those values, so a NaN written as text reads back as NaN.
+    """
+    text = as_string(v)
+    special = F.when(text.isin(*NON_FINITE_TEXT), text.cast("double"))
+    for raw, val in NON_FINITE_TEXT.items():
+        special = F.when(text == raw, F.lit(val).cast("double")).otherwise(special)
+    return F.when(is_number(v), F.try_variant_get(v, "$", "double")).otherwise(special)
 
 
 def as_string(v: Column) -> Column:

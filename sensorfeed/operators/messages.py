@@ -8,7 +8,7 @@ text, a string temperature is NULL, NaN stays NaN), and a payload that is not
 a JSON object gives six NULLs while the row itself is kept.
 
 Every payload is parsed exactly once, by one ``from_json`` whose schema keeps
-``timestamp`` as a VARIANT so the reading time is typed by its JSON kind.
+the numbers and ``timestamp`` as VARIANT, so each is typed by its JSON kind.
 """
 
 from __future__ import annotations
@@ -53,9 +53,9 @@ def typed_fields(doc: Column, obj: Column) -> list[Column]:
     return [
         F.when(obj, doc["station_id"]).alias("station_id"),
         F.when(obj, doc["name"]).alias("name"),
-        F.when(obj, doc["latitude"]).alias("latitude"),
-        F.when(obj, doc["longitude"]).alias("longitude"),
-        F.when(obj, doc["temperature"]).alias("temperature"),
+        F.when(obj, jv.as_double(doc["latitude"])).alias("latitude"),
+        F.when(obj, jv.as_double(doc["longitude"])).alias("longitude"),
+        F.when(obj, jv.as_double(doc["temperature"])).alias("temperature"),
         F.when(obj, et.variant_to_instant(doc["timestamp"])).alias("timestamp"),
     ]
 
@@ -98,7 +98,7 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     obj = is_json_object(F.col("_doc"), F.col("_text"))
     doc = F.col("_doc")
     kind = et.event_time_kind(doc["timestamp"])
-    temp = doc["temperature"]
+    temp = jv.as_double(doc["temperature"])
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("null_payload"))
         .when(~obj, F.lit("not_json"))
@@ -139,7 +139,7 @@ def parse_rainfall(messages: DataFrame) -> DataFrame:
     return d.select(
         "partition", "offset",
         F.when(obj, doc["station_id"]).alias("station_id"),
-        F.when(obj, doc["value"]).alias("rainfall_mm"),
+        F.when(obj, jv.as_double(doc["value"])).alias("rainfall_mm"),
         F.when(obj, et.variant_to_instant(doc["timestamp"])).alias("timestamp"),
     )
 

@@ -11,15 +11,17 @@ SNAPSHOT_DOC_SCHEMA = "metadata VARIANT, items VARIANT, _corrupt_record STRING"
 # The six fields of one air-temperature message, in message key order.
 RECORD_FIELDS = ["station_id", "temperature", "name", "latitude", "longitude", "timestamp"]
 
-# Parse schema of one air-temperature message.  ``timestamp`` is a VARIANT so
-# the reading time can be typed by its JSON kind (text or epoch number).
+# Parse schema of one air-temperature message.  Numbers and the timestamp are
+# VARIANT so they are typed by their JSON kind afterwards: a mistyped field then
+# nulls only itself, and ``_corrupt_record`` is filled only for payloads that
+# are not JSON objects.
 MESSAGE_DOC_SCHEMA = (
-    "station_id STRING, name STRING, latitude DOUBLE, longitude DOUBLE, "
-    "temperature DOUBLE, timestamp VARIANT, _corrupt_record STRING"
+    "station_id STRING, name STRING, latitude VARIANT, longitude VARIANT, "
+    "temperature VARIANT, timestamp VARIANT, _corrupt_record STRING"
 )
 
 # Parse schema of one rainfall message.
-RAINFALL_DOC_SCHEMA = "station_id STRING, value DOUBLE, timestamp VARIANT, _corrupt_record STRING"
+RAINFALL_DOC_SCHEMA = "station_id STRING, value VARIANT, timestamp VARIANT, _corrupt_record STRING"
 
 # Typed message columns, in stored-table order.
 PARSED_COLUMNS = ["station_id", "name", "latitude", "longitude", "temperature", "timestamp"]
