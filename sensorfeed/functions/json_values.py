@@ -52,7 +52,7 @@ def as_double(v: Column) -> Column:
     ...) give those values, so a NaN written as text reads back as NaN.
     """
     text = as_string(v)
-    special = F.when(text.isin(*NON_FINITE_TEXT), text.cast("double"))
+    special = F.lit(None).cast("double")
     for raw, val in NON_FINITE_TEXT.items():
         special = F.when(text == raw, F.lit(val).cast("double")).otherwise(special)
     return F.when(is_number(v), F.try_variant_get(v, "$", "double")).otherwise(special)
