@@ -7,8 +7,11 @@ Parsing is permissive: a missing or mistyped field is NULL for that field only
 text, a string temperature is NULL, NaN stays NaN), and a payload that is not
 a JSON object gives six NULLs while the row itself is kept.
 
-Every payload is parsed exactly once, by one ``from_json`` whose schema keeps
-the numbers and ``timestamp`` as VARIANT, so each is typed by its JSON kind.
+Every payload is parsed exactly once by one ``from_json``; ``timestamp`` is
+kept as a VARIANT so the reading time is typed by its JSON kind.  The
+quarantine check, which must tell a non-object from an object with a bad key,
+parses with numbers as VARIANT too, so that only non-objects are flagged as
+corrupt.
 """
 
 from __future__ import annotations
@@ -61,11 +64,20 @@ def typed_fields(doc: Column, obj: Column) -> list[Column]:
 
 
 def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Each message typed by the fixed six-field schema; bad messages stay as NULL rows."""
+    """Each message typed by the fixed six-field schema; bad messages stay as NULL rows.
+
+    A payload that is not a JSON object parses to NULL fields, so no object
+    check is needed here.
+    """
     keep = keep if keep is not None else ["partition", "offset"]
-    d = with_parsed_payload(messages)
-    obj = is_json_object(F.col("_doc"), F.col("_text"))
-    return d.select(*keep, *typed_fields(F.col("_doc"), obj))
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    doc = F.from_json(text, schemas.MESSAGE_TYPED_SCHEMA)
+    d = messages.withColumn("_doc", doc)
+    return d.select(
+        *keep,
+        *[F.col(f"_doc.{c}").alias(c) for c in ("station_id", "name", "latitude", "longitude", "temperature")],
+        et.variant_to_instant(F.col("_doc.timestamp")).alias("timestamp"),
+    )
 
 
 def parse_event_time(messages: DataFrame) -> DataFrame:

@@ -11,10 +11,17 @@ SNAPSHOT_DOC_SCHEMA = "metadata VARIANT, items VARIANT, _corrupt_record STRING"
 # The six fields of one air-temperature message, in message key order.
 RECORD_FIELDS = ["station_id", "temperature", "name", "latitude", "longitude", "timestamp"]
 
-# Parse schema of one air-temperature message.  Numbers and the timestamp are
-# VARIANT so they are typed by their JSON kind afterwards: a mistyped field then
-# nulls only itself, and ``_corrupt_record`` is filled only for payloads that
-# are not JSON objects.
+# Typed parse schema of one air-temperature message.  Spark keeps partial
+# results, so a mistyped field is NULL on its own; ``timestamp`` is a VARIANT so
+# the reading time is typed by its JSON kind (text or epoch number).
+MESSAGE_TYPED_SCHEMA = (
+    "station_id STRING, name STRING, latitude DOUBLE, longitude DOUBLE, "
+    "temperature DOUBLE, timestamp VARIANT"
+)
+
+# Checking parse schema of one air-temperature message.  Numbers are VARIANT as
+# well, so no field can fail conversion and ``_corrupt_record`` is filled only
+# for payloads that are not JSON objects.
 MESSAGE_DOC_SCHEMA = (
     "station_id STRING, name STRING, latitude VARIANT, longitude VARIANT, "
     "temperature VARIANT, timestamp VARIANT, _corrupt_record STRING"
