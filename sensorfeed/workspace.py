@@ -1,35 +1,24 @@
 """Where jobs put the tables, streams and checkpoints they create.
 
-Jobs never fall back to a machine-local temporary folder: the root is the
-shared folder the cluster names in ``spark.checkpoint.dir``.  Each run takes a
-fresh sub-folder, so nothing a job writes can collide with an earlier run.
+The root is the shared folder the cluster names in ``spark.checkpoint.dir``,
+or, where that is unset, a folder of the session's warehouse.  Each run takes
+a fresh sub-folder, so nothing a job writes can collide with an earlier run.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder from ``spark.checkpoint.dir``.
-
-    On a cluster the setting is required.  A single-machine ``local[...]``
-    session without it (a test or a laptop run) gets a fresh scratch folder,
-    which is also registered as the session's checkpoint folder.
-    """
+    """Return the shared folder for intermediate data, registered for ``checkpoint()`` too."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sensorfeed-"))
-        root = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -37,3 +26,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared root for one run."""
     return f"{shared_root(spark)}/sensorfeed-runs/{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back: a durable cut of its lineage."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
