@@ -17,7 +17,9 @@ shingle in their prefixes, the first ``n - ceil(threshold * n) + 1`` shingles.
 Equal sets become one row before anything is compared.  A group of documents
 under one key is first compared with one member of it; pairs within the group
 are only compared where that left them in different classes.  So a group of
-thousands of near copies costs about one comparison for each member.
+thousands of near copies costs about one comparison for each member.  Pairs
+that share too few keys to reach the threshold, even if all behind their
+prefixes were equal, are left out before any set is fetched.
 """
 
 from __future__ import annotations
@@ -96,66 +98,77 @@ def _pair_keys(hashes: np.ndarray, colours: int) -> np.ndarray:
     return np.concatenate(found or [hashes[:0]])
 
 
-def index_keys(hashes: np.ndarray, frequent: np.ndarray, threshold: float) -> np.ndarray:
-    """The keys of a set: two sets at or above ``threshold`` have at least one in common."""
+def index_keys(hashes: np.ndarray, frequent: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
+    """The keys of a set: two sets at or above ``threshold`` have at least one in common.
+
+    Also returns how many shingles two sets may share without a common key for each.
+    """
     n = len(hashes)
     if not n:
-        return hashes
+        return hashes, 0
     if len(frequent):
         common = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes
     else:
         common = np.zeros(n, dtype=bool)
     rare = hashes[~common]
     prefix = n - math.ceil(threshold * n - 1e-9) + 1
-    keys = [rare[:prefix]]
+    keys, hidden = [rare[:prefix]], n - prefix
     if len(rare) < prefix:
+        hidden = n
         # sizes differ by the threshold at most: a set near the top of its band also takes the keys of the next one
         band = n.bit_length() - 1
         for b in {band, (math.floor(n / threshold + 1e-9)).bit_length() - 1}:
             colours = max(1, 2**b // 8)
             keys.append(_pair_keys(hashes[common][:prefix + colours - len(rare)], colours))
-    return np.concatenate(keys)
+    return np.concatenate(keys), hidden
+
+
+_KEY_FIELDS = ["key", "n", "hidden", "set_id"]
 
 
 def key_table(documents: DataFrame, frequent: np.ndarray, threshold: float, size: int) -> DataFrame:
-    """(key, n, set_id) for every index key of every distinct set of a batch."""
+    """(key, n, hidden, set_id) for every index key of every distinct set of a batch."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches):
         for batch in batches:
-            seen, keys, ns, ids = set(), [], [], []
+            seen, keys, ns, rests, ids = set(), [], [], [], []
             for s in _sets(batch.column(0), size):
                 if (i := _set_id(s)) not in seen:
                     seen.add(i)
-                    keys.append(index_keys(s, shared.value, threshold))
+                    found, hidden = index_keys(s, shared.value, threshold)
+                    keys.append(found)
+                    rests.append(hidden)
                     ns.append(len(s))
                     ids.append(i)
             if keys:
                 counts = [len(k) for k in keys]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(ns, np.int32), counts)),
-                     pa.array(np.repeat(np.array(ids, np.int64), counts))], ["key", "n", "set_id"])
+                     pa.array(np.repeat(np.array(rests, np.int32), counts)),
+                     pa.array(np.repeat(np.array(ids, np.int64), counts))], _KEY_FIELDS)
 
-    return documents.select("text").mapInArrow(run, "key long, n int, set_id long")
+    return documents.select("text").mapInArrow(run, "key long, n int, hidden int, set_id long")
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows in order of (key, n, set_id), those whose key has several sets, with the key's first set."""
     last = None  # the last row's key and its first set, and that set's row until a second one turns up
     for batch in batches:
-        key, n, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-        if not len(key):
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if not len(columns[0]):
             continue
         if last is not None:
-            key, n, ids = (np.concatenate([[x], a]) for x, a in zip(last, (key, n, ids), strict=True))
+            columns = [np.concatenate([[x], c]).astype(c.dtype) for x, c in zip(last, columns, strict=True)]
+        key, _, _, ids = columns
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         leader = np.repeat(first, np.diff(np.concatenate([first, [len(key)]])))
-        last = (key[leader[-1]], n[leader[-1]], ids[leader[-1]])
+        last = [c[leader[-1]] for c in columns]
         other = ids != ids[leader]
         if other.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a) for a in (key[other], n[other], ids[other], n[leader][other].astype(np.int32), ids[leader][other])],
-                ["key", "n", "set_id", "first_n", "first_id"])
+                [pa.array(c[other]) for c in columns] + [pa.array(c[leader][other]) for c in columns[1:]],
+                _KEY_FIELDS + ["first_n", "first_hidden", "first_id"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -197,26 +210,27 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, size: int =
     keys = key_table(documents.where("doc_id is not null"), frequent_shingles(documents, size), threshold, size)
     shared = written(
         keys.repartition("key").sortWithinPartitions("key", "n", "set_id")
-        .mapInArrow(_shared_keys, "key long, n int, set_id long, first_n int, first_id long"), "shared-keys")
+        .mapInArrow(_shared_keys, "key long, n int, hidden int, set_id long, first_n int, first_hidden int, first_id long"), "shared-keys")
 
-    near = shared.where(F.col("first_n") >= threshold * F.col("n") - 1e-9)
-    links = _verified(near.select(F.col("first_id").alias("a"), F.col("set_id").alias("b")).distinct(),
-                      documents, heads, threshold, size, "links")
+    near = written(_promising(shared.select(
+        F.col("first_id").alias("a"), F.col("first_n").alias("n"), F.col("first_hidden").alias("hidden"),
+        F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("hidden").alias("other_hidden")), threshold), "pairs")
+    links = _verified(near, documents, heads, threshold, size)
     classes = connected_components(links)
 
-    members = (shared.select("key", "n", "set_id")
-               .unionByName(shared.select("key", F.col("first_n").alias("n"), F.col("first_id").alias("set_id")).distinct())
+    members = (shared.select(*_KEY_FIELDS)
+               .unionByName(shared.select("key", *[F.col(f"first_{c}").alias(c) for c in ("n", "hidden")],
+                                          F.col("first_id").alias("set_id")).distinct())
                .join(classes.withColumnRenamed("id", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
     split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = members.join(split.select("key"), "key", "left_semi")
-    left = members.select("key", F.col("n").alias("m"), F.col("set_id").alias("a"), F.col("component").alias("c"))
-    rest = (left.join(members, "key").where("c < component")
-            .where(F.least("m", "n") >= threshold * F.greatest("m", "n") - 1e-9)
-            .select("a", F.col("set_id").alias("b")).distinct())
-    tried = near.select(F.least("first_id", "set_id").alias("a"), F.greatest("first_id", "set_id").alias("b")).distinct()
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).join(tried, ["a", "b"], "left_anti")
-    more = _verified(rest, documents, heads, threshold, size, "more-links")
+    others = members.select("key", F.col("n").alias("m"), F.col("hidden").alias("other_hidden"), F.col("set_id").alias("b"),
+                            F.col("component").alias("other"))
+    across = members.withColumnRenamed("set_id", "a").join(others, "key").where("component < other")
+    tried = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    rest = written(_promising(across, threshold).join(tried, ["a", "b"], "left_anti"), "pairs")
+    more = _verified(rest, documents, heads, threshold, size)
 
     edges = links.unionByName(more)
     edges = (edges.join(heads.select(F.col("set_id").alias("a"), F.col("head").alias("x")), "a")
@@ -230,9 +244,19 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, size: int =
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(linked, "doc_id")).alias("component_id"))
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, heads: DataFrame, threshold: float, size: int, label: str) -> DataFrame:
+def _promising(common: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) that can reach the threshold, from one row for each key that they share.
+
+    ``n`` and ``m`` are the sizes of their sets, ``hidden`` and ``other_hidden`` what those may share beyond the keys.
+    """
+    needed = threshold / (1 + threshold) * (F.col("n") + F.col("m")) - 1e-6
+    near = common.where(F.least("n", "m") >= threshold * F.greatest("n", "m") - 1e-6)
+    return (near.groupBy("a", "b", "n", "m", "hidden", "other_hidden").count()
+            .where(F.col("count") + F.greatest("hidden", "other_hidden") >= needed).select("a", "b"))
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, heads: DataFrame, threshold: float, size: int) -> DataFrame:
     """The pairs of set ids that reach the threshold, written; sets are built for the documents in question only."""
-    pairs = written(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
 
     def run(batches):
@@ -241,5 +265,5 @@ def _verified(pairs: DataFrame, documents: DataFrame, heads: DataFrame, threshol
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set_id", "hashes"])
 
     texts = documents.join(heads.join(wanted, "set_id").withColumnRenamed("head", "doc_id"), "doc_id")
-    sets = written(texts.select("set_id", "text").mapInArrow(run, "set_id long, hashes binary"), "sets")
-    return written(_similar(pairs, sets, threshold), label)
+    sets = texts.select("set_id", "text").mapInArrow(run, "set_id long, hashes binary")
+    return written(_similar(pairs, sets, threshold), "links")
