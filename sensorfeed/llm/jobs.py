@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorfeed.llm.languages import identify_languages, train_filter
 from sensorfeed.llm.near_copies import near_copy_classes
+from sensorfeed.llm.repeats import remove_repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near copies, so that one of each class can be kept."""
     return near_copy_classes(_table(spark, folder, "documents"))
+
+
+def long_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing all repeated passages of 100 bytes and more takes from each document, and a digest of the rest."""
+    cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
+                      F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; one document in three is held out from learning."""
+    documents = _table(spark, folder, "documents")
+    model = train_filter(documents.where(_fold(3) != 1))
+    named = identify_languages(documents.select("doc_id", "text"), model)
+    return named.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
