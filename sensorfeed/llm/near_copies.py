@@ -15,7 +15,7 @@ shingle in their prefixes, the first ``n - ceil(threshold * n) + 1`` shingles.
   the combinations of two frequent shingles of one colour.
 
 Equal sets become one row before anything is compared.  A group of documents
-under one key is first compared with one member of it; pairs within the group
+under one key is first compared with its most central member; pairs within the group
 are only compared where that left them in different classes.  So a group of
 thousands of near copies costs about one comparison for each member.  Pairs
 that share too few keys to reach the threshold, even if all behind their
@@ -152,23 +152,25 @@ def key_table(documents: DataFrame, frequent: np.ndarray, threshold: float, size
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows in order of (key, n, set_id), those whose key has several sets, with the key's first set."""
-    last = None  # the last row's key and its first set, and that set's row until a second one turns up
+    """From rows in order of (key, set_id), one for each set under a key that several sets have."""
+    last, sent = None, False  # the last row, and whether it has been put out
     for batch in batches:
         columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if not len(columns[0]):
             continue
         if last is not None:
             columns = [np.concatenate([[x], c]).astype(c.dtype) for x, c in zip(last, columns, strict=True)]
-        key, _, _, ids = columns
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        leader = np.repeat(first, np.diff(np.concatenate([first, [len(key)]])))
-        last = [c[leader[-1]] for c in columns]
-        other = ids != ids[leader]
-        if other.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c[other]) for c in columns] + [pa.array(c[leader][other]) for c in columns[1:]],
-                _KEY_FIELDS + ["first_n", "first_hidden", "first_id"])
+        key, ids = columns[0], columns[3]
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])
+        columns = [c[new] for c in columns]
+        group = np.cumsum(np.append(False, columns[0][1:] != columns[0][:-1]))
+        several = np.bincount(group)[group] > 1
+        out = several.copy()
+        out[0] &= not sent
+        sent = bool(several[-1]) or (sent and len(several) == 1)
+        last = [c[-1] for c in columns]
+        yield pa.RecordBatch.from_arrays([pa.array(c[out]) for c in columns], _KEY_FIELDS)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -209,20 +211,21 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, size: int =
 
     keys = key_table(documents.where("doc_id is not null"), frequent_shingles(documents, size), threshold, size)
     shared = written(
-        keys.repartition("key").sortWithinPartitions("key", "n", "set_id")
-        .mapInArrow(_shared_keys, "key long, n int, hidden int, set_id long, first_n int, first_hidden int, first_id long"), "shared-keys")
-
-    near = written(_promising(shared.select(
-        F.col("first_id").alias("a"), F.col("first_n").alias("n"), F.col("first_hidden").alias("hidden"),
+        keys.repartition("key").sortWithinPartitions("key", "set_id")
+        .mapInArrow(_shared_keys, "key long, n int, hidden int, set_id long"), "shared-keys")
+
+    # the set that shares the most keys is nearest to what the others of its group were copied from
+    centrality = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("shares"))
+    centres = shared.join(centrality, "set_id").groupBy("key").agg(
+        F.max(F.struct("shares", "set_id", "n", "hidden")).alias("centre"))
+    near = written(_promising(shared.join(centres, "key").where("set_id <> centre.set_id").select(
+        F.col("centre.set_id").alias("a"), F.col("centre.n").alias("n"), F.col("centre.hidden").alias("hidden"),
         F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("hidden").alias("other_hidden")), threshold), "pairs")
     links = _verified(near, documents, heads, threshold, size)
     classes = connected_components(links)
 
-    members = (shared.select(*_KEY_FIELDS)
-               .unionByName(shared.select("key", *[F.col(f"first_{c}").alias(c) for c in ("n", "hidden")],
-                                          F.col("first_id").alias("set_id")).distinct())
-               .join(classes.withColumnRenamed("id", "set_id"), "set_id", "left")
-               .withColumn("component", F.coalesce("component", "set_id")))
+    members = shared.join(classes.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
     split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = members.join(split.select("key"), "key", "left_semi")
     others = members.select("key", F.col("n").alias("m"), F.col("hidden").alias("other_hidden"), F.col("set_id").alias("b"),

@@ -144,14 +144,17 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              for i, kind in enumerate((np.int64, np.int32, np.int32, bool))], ["doc_id", "start", "n", "again"])
 
 
-def _in_order(occurrences: DataFrame) -> DataFrame:
-    return (occurrences.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc_id", "start")
-            .mapInArrow(_later, "doc_id long, start int, n int, again boolean"))
+_FOUND = "doc_id long, start int, n int, again boolean"
+
+
+def _later_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_later`` for suffixes, each of which is its own trigger."""
+    return _later(pa.RecordBatch.from_arrays([b.column(0), *b.columns], _FIELDS) for b in batches)
 
 
 def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, n): ``n`` successive windows from byte ``start`` on are repeats."""
-    documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = documents.select("doc_id", "text")
 
     def parse(batches):
         for batch in batches:
@@ -164,6 +167,7 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
 
     def suffixes(batches):
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             ids, parts = batch.column(0).to_numpy(), []
             spans = batch.column(2)
             for first, last, data, offsets in byte_blocks(batch.column(1), lower=False):
@@ -177,12 +181,18 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
                 hashes = ranges.of(at, at + length)
                 parts.append((hashes, hashes, ids[doc + first], start, np.ones(len(start), dtype=np.int64)))
             if parts:
-                yield _settled(parts)
+                yield _settled(parts).select(["trigger", *_FIELDS[2:]])
 
-    phrases = written(_in_order(documents.mapInArrow(parse, _ROW)), "phrases")
+    parsed = documents.where("doc_id is not null").mapInArrow(parse, _ROW)
+    phrases = written(parsed.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc_id", "start")
+                      .mapInArrow(_later, _FOUND), "phrases")
     open_ones = phrases.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    inner = documents.join(open_ones, "doc_id").select("doc_id", "text", "spans").mapInArrow(suffixes, _ROW)
-    return phrases.where("again").unionByName(_in_order(inner).where("again")).select("doc_id", "start", "n")
+    open_ones = open_ones.withColumnRenamed("doc_id", "_open")
+    # a left join, as in remove_repeats, so that Spark shuffles the texts once for both
+    inner = documents.join(open_ones, F.col("doc_id") == F.col("_open"), "left").select("doc_id", "text", "spans").mapInArrow(
+        suffixes, "trigger long, doc_id long, start int, n int")
+    inner = inner.repartition("trigger").sortWithinPartitions("trigger", "doc_id", "start").mapInArrow(_later_suffixes, _FOUND)
+    return phrases.where("again").unionByName(inner.where("again")).select("doc_id", "start", "n")
 
 
 def _without(length: int):
