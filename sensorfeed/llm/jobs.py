@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorfeed.llm.contamination import benchmark_matches
 from sensorfeed.llm.languages import identify_languages, train_filter
+from sensorfeed.llm.licences import scan_licences
+from sensorfeed.llm.main_text import extract_main_text
+from sensorfeed.llm.mixing import mix_sources
 from sensorfeed.llm.near_copies import near_copy_classes
+from sensorfeed.llm.nearest import top_by_inner_product
 from sensorfeed.llm.repeats import remove_repeats
+from sensorfeed.llm.word_classes import class_model_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +43,36 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_filter(documents.where(_fold(3) != 1))
     named = identify_languages(documents.select("doc_id", "text"), model)
     return named.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The order in which to read all documents so that every source keeps its target weight throughout."""
+    return mix_sources(_table(spark, folder, "documents").select("doc_id", "source"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain a benchmark item, with the item and where it is."""
+    return benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all vectors for every twentieth one."""
+    return top_by_inner_product(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents declare."""
+    return scan_licences(_table(spark, folder, "documents"))
+
+
+def class_model_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a class-based bigram model; one document in seven is held out from learning."""
+    documents = _table(spark, folder, "documents")
+    scores = class_model_scores(documents, documents.where(_fold(7) != 2))
+    return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

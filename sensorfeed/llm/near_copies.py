@@ -17,9 +17,9 @@ shingle in their prefixes, the first ``n - ceil(threshold * n) + 1`` shingles.
 Equal sets become one row before anything is compared.  A group of documents
 under one key is first compared with its most central member; pairs within the group
 are only compared where that left them in different classes.  So a group of
-thousands of near copies costs about one comparison for each member.  Pairs
-that share too few keys to reach the threshold, even if all behind their
-prefixes were equal, are left out before any set is fetched.
+thousands of near copies costs about one comparison for each member.  Bounds on
+what two sets can share leave out most pairs before any set is fetched: shingles that
+occur nowhere else, the number of common keys, and a sketch of each set.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorfeed.llm.components import connected_components
@@ -40,6 +40,7 @@ from sensorfeed.workspace import written
 #: of frequent ones.  The order of shingles follows from it, never the result.
 FREQUENT_IN_BATCH = 4
 FREQUENT_TABLE = 200_000
+SKETCH_WORDS = 8
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -56,17 +57,26 @@ def _set_id(hashes: np.ndarray) -> int:
     return int((places.sum(dtype=np.uint64) ^ np.uint64(len(hashes) * 0x2545F4914F6CDD1D & (2**64 - 1))).view(np.int64))
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each part of the hash range: whether the set has an odd number of hashes there.
+
+    Two sketches differ in no more bits than the sets differ in members.
+    """
+    odd = np.bincount((hashes % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def set_table(documents: DataFrame, size: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every document; equal sets have equal ids."""
+    """(doc_id, n_shingles, set_id, sketch) of every document; equal sets have equal ids."""
 
     def run(batches):
         for batch in batches:
-            sets = [(len(s), _set_id(s)) for s in _sets(batch.column(1), size)]
+            sets = [(len(s), _set_id(s), _sketch(s)) for s in _sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([n for n, _ in sets], pa.int64()), pa.array([i for _, i in sets], pa.int64())],
-                ["doc_id", "n_shingles", "set_id"])
+                [batch.column(0), pa.array([s[0] for s in sets], pa.int64()), pa.array([s[1] for s in sets], pa.int64()),
+                 pa.array([s[2] for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "sketch"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, sketch array<long>")
 
 
 def frequent_shingles(documents: DataFrame, size: int = 5) -> np.ndarray:
@@ -98,46 +108,51 @@ def _pair_keys(hashes: np.ndarray, colours: int) -> np.ndarray:
     return np.concatenate(found or [hashes[:0]])
 
 
-def index_keys(hashes: np.ndarray, frequent: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
+def index_keys(hashes: np.ndarray, frequent: np.ndarray, threshold: float) -> tuple[np.ndarray, int, int]:
     """The keys of a set: two sets at or above ``threshold`` have at least one in common.
 
-    Also returns how many shingles two sets may share without a common key for each.
+    Also returns how many of the keys, the first ones, are single shingles, and
+    how many shingles of the set have no such key.
     """
     n = len(hashes)
     if not n:
-        return hashes, 0
+        return hashes, 0, 0
     if len(frequent):
         common = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes
     else:
         common = np.zeros(n, dtype=bool)
     rare = hashes[~common]
     prefix = n - math.ceil(threshold * n - 1e-9) + 1
-    keys, hidden = [rare[:prefix]], n - prefix
+    keys = [rare[:prefix]]
     if len(rare) < prefix:
-        hidden = n
         # sizes differ by the threshold at most: a set near the top of its band also takes the keys of the next one
         band = n.bit_length() - 1
         for b in {band, (math.floor(n / threshold + 1e-9)).bit_length() - 1}:
             colours = max(1, 2**b // 8)
             keys.append(_pair_keys(hashes[common][:prefix + colours - len(rare)], colours))
-    return np.concatenate(keys), hidden
+    return np.concatenate(keys), len(keys[0]), n - len(keys[0])
 
 
-_KEY_FIELDS = ["key", "n", "hidden", "set_id"]
+_KEY_FIELDS = ["key", "n", "hidden", "single", "set_id"]
+_KEY_ROW = "key long, n int, hidden int, single int, set_id long"
 
 
 def key_table(documents: DataFrame, frequent: np.ndarray, threshold: float, size: int) -> DataFrame:
-    """(key, n, hidden, set_id) for every index key of every distinct set of a batch."""
+    """(key, n, hidden, single, set_id) for every index key of every distinct set of a batch.
+
+    ``single`` is 1 for the key of one shingle, else 0.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches):
         for batch in batches:
-            seen, keys, ns, rests, ids = set(), [], [], [], []
+            seen, keys, ns, rests, singles, ids = set(), [], [], [], [], []
             for s in _sets(batch.column(0), size):
                 if (i := _set_id(s)) not in seen:
                     seen.add(i)
-                    found, hidden = index_keys(s, shared.value, threshold)
+                    found, alone, hidden = index_keys(s, shared.value, threshold)
                     keys.append(found)
+                    singles.append(np.arange(len(found)) < alone)
                     rests.append(hidden)
                     ns.append(len(s))
                     ids.append(i)
@@ -146,9 +161,10 @@ def key_table(documents: DataFrame, frequent: np.ndarray, threshold: float, size
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(ns, np.int32), counts)),
                      pa.array(np.repeat(np.array(rests, np.int32), counts)),
+                     pa.array(np.concatenate(singles).astype(np.int32)),
                      pa.array(np.repeat(np.array(ids, np.int64), counts))], _KEY_FIELDS)
 
-    return documents.select("text").mapInArrow(run, "key long, n int, hidden int, set_id long")
+    return documents.select("text").mapInArrow(run, _KEY_ROW)
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +176,7 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         if last is not None:
             columns = [np.concatenate([[x], c]).astype(c.dtype) for x, c in zip(last, columns, strict=True)]
-        key, ids = columns[0], columns[3]
+        key, ids = columns[0], columns[-1]
         new = np.ones(len(key), dtype=bool)
         new[1:] = (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])
         columns = [c[new] for c in columns]
@@ -207,30 +223,34 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, size: int =
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     ids = written(set_table(documents, size), "shingle-sets")
     named = ids.where("n_shingles > 0 and doc_id is not null")
-    heads = named.groupBy("set_id").agg(F.min("doc_id").alias("head"))
+    heads = named.groupBy("set_id").agg(F.min("doc_id").alias("head"), F.any_value("sketch").alias("sketch"))
 
     keys = key_table(documents.where("doc_id is not null"), frequent_shingles(documents, size), threshold, size)
     shared = written(
         keys.repartition("key").sortWithinPartitions("key", "set_id")
-        .mapInArrow(_shared_keys, "key long, n int, hidden int, set_id long"), "shared-keys")
+        .mapInArrow(_shared_keys, _KEY_ROW), "shared-keys")
 
-    # the set that shares the most keys is nearest to what the others of its group were copied from
-    centrality = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("shares"))
-    centres = shared.join(centrality, "set_id").groupBy("key").agg(
-        F.max(F.struct("shares", "set_id", "n", "hidden")).alias("centre"))
+    # a set can have no more in common with another one than its shared keys and what has no key;
+    # the set with the most shared keys is nearest to what the others of its group were copied from
+    reach = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("shares"), (F.sum("single") + F.max("hidden")).alias("reach"))
+    shared = shared.join(reach.join(heads.select("set_id", "sketch"), "set_id"), "set_id")
+    centres = shared.groupBy("key").agg(F.max(F.struct("shares", "set_id", "n", "hidden", "reach", "sketch")).alias("centre"))
     near = written(_promising(shared.join(centres, "key").where("set_id <> centre.set_id").select(
-        F.col("centre.set_id").alias("a"), F.col("centre.n").alias("n"), F.col("centre.hidden").alias("hidden"),
-        F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("hidden").alias("other_hidden")), threshold), "pairs")
+        F.col("centre.set_id").alias("a"), "single", *[F.col(f"centre.{c}").alias(c) for c in ("n", "hidden", "reach", "sketch")],
+        F.col("set_id").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("n", "hidden", "reach", "sketch")]), threshold), "pairs")
     links = _verified(near, documents, heads, threshold, size)
     classes = connected_components(links)
 
     members = shared.join(classes.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = members.join(split.select("key"), "key", "left_semi")
-    others = members.select("key", F.col("n").alias("m"), F.col("hidden").alias("other_hidden"), F.col("set_id").alias("b"),
-                            F.col("component").alias("other"))
-    across = members.withColumnRenamed("set_id", "a").join(others, "key").where("component < other")
+    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.min("n").alias("smallest")).where("low < high")
+    members = members.join(split, "key").where(
+        F.col("reach") >= _needed(F.col("n"), F.greatest("smallest", F.col("n") * threshold), threshold))
+    others = members.select("key", F.col("set_id").alias("b"), F.col("component").alias("other_component"),
+                            *[F.col(c).alias(f"other_{c}") for c in ("n", "hidden", "reach", "sketch")])
+    members = members.select("key", "single", F.col("set_id").alias("a"), "component", "n", "hidden", "reach", "sketch")
+    across = members.join(others, "key").where("component < other_component")
     tried = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
     rest = written(_promising(across, threshold).join(tried, ["a", "b"], "left_anti"), "pairs")
     more = _verified(rest, documents, heads, threshold, size)
@@ -247,15 +267,20 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, size: int =
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(linked, "doc_id")).alias("component_id"))
 
 
-def _promising(common: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) that can reach the threshold, from one row for each key that they share.
+def _needed(n: Column, m: Column, threshold: float) -> Column:
+    """How many shingles two sets of these sizes must share to reach the threshold."""
+    return threshold / (1 + threshold) * (n + m) - 1e-6
 
-    ``n`` and ``m`` are the sizes of their sets, ``hidden`` and ``other_hidden`` what those may share beyond the keys.
-    """
-    needed = threshold / (1 + threshold) * (F.col("n") + F.col("m")) - 1e-6
-    near = common.where(F.least("n", "m") >= threshold * F.greatest("n", "m") - 1e-6)
-    return (near.groupBy("a", "b", "n", "m", "hidden", "other_hidden").count()
-            .where(F.col("count") + F.greatest("hidden", "other_hidden") >= needed).select("a", "b"))
+
+def _promising(common: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) that can reach the threshold, from one row for each key that they share."""
+    n, m = F.col("n"), F.col("other_n")
+    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    near = common.where((F.least("reach", "other_reach") >= _needed(n, m, threshold))
+                        & (apart <= n + m - 2 * _needed(n, m, threshold))
+                        & (F.least(n, m) >= threshold * F.greatest(n, m) - 1e-6))
+    counted = near.groupBy("a", "b", "n", "other_n", "hidden", "other_hidden").agg(F.sum("single").alias("common"))
+    return counted.where(F.col("common") + F.greatest("hidden", "other_hidden") >= _needed(n, m, threshold)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, heads: DataFrame, threshold: float, size: int) -> DataFrame:
