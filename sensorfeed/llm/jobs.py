@@ -12,6 +12,7 @@ from sensorfeed.llm.main_text import extract_main_text
 from sensorfeed.llm.mixing import mix_sources
 from sensorfeed.llm.near_copies import near_copy_classes
 from sensorfeed.llm.nearest import top_by_inner_product
+from sensorfeed.llm.quality import judge_quality
 from sensorfeed.llm.repeats import remove_repeats
 from sensorfeed.llm.word_classes import class_model_scores
 
@@ -76,3 +77,9 @@ def class_model_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     scores = class_model_scores(documents, documents.where(_fold(7) != 2))
     return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like trusted text of their language."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return judge_quality(documents, _table(spark, folder, "labels")).drop("text")

@@ -87,7 +87,7 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     sizes = spark.createDataFrame([(s, -(-n // NUMBERED_TOGETHER), shares[s]) for s, n in counts.items()],
                                   "_source string, _groups long, _share long")
 
-    order = F.xxhash64(F.lit(seed), "doc_id", F.col("n_chars") if "n_chars" in documents.columns else F.lit(0))
+    order = F.xxhash64(F.lit(seed), "doc_id")
     dealt = (documents.withColumns({"_source": source, "_order": order}).join(F.broadcast(sizes), "_source")
              .withColumn("_group", F.pmod(F.shiftright("_order", 20), F.col("_groups"))))
     groups = dealt.groupBy("_source", "_group").agg(F.count(F.lit(1)).alias("_n"))

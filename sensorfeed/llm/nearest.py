@@ -126,16 +126,18 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 def top_by_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: int = 64) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` other vectors with the highest score for each query.
 
-    ``vectors`` has (vec_id, embedding), all of one length; ``is_query`` is a condition on
-    vec_id.  The score is the inner product of floor(scale * x).  Equal scores rank by vec_id.  A vector that
-    is null, or has a null or non-finite component, takes no part.  With fewer than ``k`` others, all are returned.
+    ``vectors`` has (vec_id, embedding); ``is_query`` is a condition on vec_id.  The score is the inner product of floor(scale * x).  Equal scores rank by vec_id.  A vector that
+    is null, or has a null or non-finite component, or another length than most, takes no part.  With fewer than ``k`` others, all are returned.
     """
     spark = vectors.sparkSession
     whole = written(_whole_vectors(vectors, scale), "whole-vectors")
     schema = "query_id long, vec_id long, score long"
-    rows, longest = whole.agg(F.count(F.lit(1)), F.max("square")).first()
-    if not rows:
+    lengths = whole.groupBy(F.octet_length("v").alias("bytes")).agg(F.count(F.lit(1)).alias("n"), F.max("square").alias("square"))
+    usual = lengths.orderBy(F.desc("n"), "bytes").first()
+    if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    longest = usual["square"]
+    whole = whole.where(F.octet_length("v") == usual["bytes"])
     # the smallest hashes among distinct vectors: a sample that copies cannot fill
     chosen = whole.select("v").distinct().orderBy(F.xxhash64("v")).limit(PIVOTS).toArrow().column(0).combine_chunks()
     pivots = _matrix(chosen)

@@ -195,8 +195,8 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     return phrases.where("again").unionByName(inner.where("again")).select("doc_id", "start", "n")
 
 
-def _without(length: int):
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+def _without(length: int, as_text: bool):
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(texts, spans, strict=True):
@@ -211,15 +211,17 @@ def _without(length: int):
             gone = np.cumsum(edges[:-1]) > 0
             runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
             rows.append((np.frombuffer(data, np.uint8)[~gone].tobytes(), len(data), int(gone.sum()), runs))
+        if as_text:
+            rows = [(kept.decode(errors="ignore"), *counts) for kept, *counts in rows]
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     return cut
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, result: str = "repeats") -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, result: str = "repeats", as_text: bool = False) -> DataFrame:
     """``documents`` with a column ``result`` that says what is left of each text.
 
-    It holds ``kept`` (the remaining bytes), ``n_bytes`` (before), ``n_removed`` and
+    It holds ``kept`` (the remaining bytes, or with ``as_text`` their whole characters), ``n_bytes`` (before), ``n_removed`` and
     ``n_spans`` (unbroken removed runs).  A null text counts as empty; a text
     shorter than ``length`` bytes is never touched.  A row without doc_id keeps
     its whole text and is no source of repeats.  Whole-row copies of a document
@@ -229,5 +231,5 @@ def remove_repeats(documents: DataFrame, length: int = 100, result: str = "repea
         F.collect_list(F.struct("start", "n")).alias("spans"))
     found = found.select(F.col("doc_id").alias("_repeats_of"), F.col("spans").alias("_repeat_spans"))
     joined = documents.join(found, F.col("doc_id") == F.col("_repeats_of"), "left")
-    cut: Column = _without(length)(F.col("text"), F.col("_repeat_spans"))
+    cut: Column = _without(length, as_text)(F.col("text"), F.col("_repeat_spans"))
     return joined.withColumn(result, cut).drop("_repeats_of", "_repeat_spans")
