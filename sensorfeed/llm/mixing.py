@@ -73,7 +73,9 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     the square root of each source's size); a source that is not listed, or has no
     positive weight, gets one slot in each period.  A null source counts as the source with an empty name.
     Documents without doc_id are mixed like others; whole-row copies stay copies.
+    Columns that already have the new ones' names are replaced.
     """
+    documents = documents.drop("mix_block", "mix_slot", "mix_place")
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     counts = {r["s"]: r["n"] for r in documents.groupBy(source.alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}
     spark = documents.sparkSession
