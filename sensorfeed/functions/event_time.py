@@ -47,9 +47,10 @@ def epoch_to_instant(seconds: Column) -> Column:
 
 
 def event_time_kind(v: Column) -> Column:
-    """Format class of a timestamp value held as a variant."""
+    """Format class of a timestamp value held as a variant; a date or time that does not exist is invalid."""
     return (
         F.when(v.isNull(), F.lit(KIND_MISSING))
+        .when(variant_to_instant(v).isNull(), F.lit(KIND_INVALID))
         .when(jv.is_number(v), F.lit(KIND_EPOCH))
         .when(jv.as_string(v).rlike(ISO_WITH_OFFSET), F.lit(KIND_OFFSET))
         .when(jv.as_string(v).rlike(ISO_WITHOUT_OFFSET), F.lit(KIND_LOCAL))

@@ -438,22 +438,15 @@ def replay_safe_append(spark, folder):
 def rainfall_topic_to_table(spark, folder):
     """Stream topic ``rainfall`` into its own table with its own checkpoint."""
     out = new_run_dir(spark, "rainfall")
-    stream = _t(spark, folder).topic_stream().where(F.col("topic") == schemas.RAINFALL_TOPIC)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        msg.parse_rainfall(batch.dropDuplicates(["topic", "partition", "offset"])).write.mode("append").parquet(out)
-
-    from sensorfeed.streaming.micro_batches import write_micro_batches
-    write_micro_batches(stream, write, new_run_dir(spark, "checkpoint"), available_now=True).awaitTermination()
+    pl.rainfall_topic_to_table(_t(spark, folder).topic_stream(), out, new_run_dir(spark, "checkpoint")).awaitTermination()
     return spark.read.schema("partition INT, offset BIGINT, station_id STRING, rainfall_mm DOUBLE, "
                              "timestamp TIMESTAMP").parquet(out)
 
 
 def stream_station_hourly_stats(spark, folder):
-    table = VersionedTable(spark, new_run_dir(spark, "hourly-stats"), stateful.HOURLY_SCHEMA)
-    stateful.run_station_hourly_stats(_t(spark, folder).topic_stream(), table,
-                                      new_run_dir(spark, "checkpoint")).awaitTermination()
-    return table.current()
+    out = new_run_dir(spark, "hourly-stats")
+    stateful.run_station_hourly_stats(_t(spark, folder).topic_stream(), out, new_run_dir(spark, "checkpoint")).awaitTermination()
+    return stateful.station_hourly_stats(spark, out)
 
 
 def stream_current_conditions(spark, folder):
@@ -467,7 +460,7 @@ def stream_dedupe_readings(spark, folder):
     out = new_run_dir(spark, "readings-once")
     stateful.run_dedupe_readings(_t(spark, folder).topic_stream(), out,
                                  new_run_dir(spark, "checkpoint")).awaitTermination()
-    return spark.read.schema(stateful.DEDUPE_SCHEMA).parquet(out).drop("day")
+    return spark.read.schema(stateful.DEDUPE_SCHEMA).parquet(out).drop("day", "broker_ts")
 
 
 def stream_watermarked_hourly_stats(spark, folder):

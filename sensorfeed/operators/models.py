@@ -24,34 +24,31 @@ def _cutoff(ts: str):
     return F.to_timestamp(F.lit(ts + "Z"))
 
 
-def forecast_next_hours(stored: DataFrame, cutoff: str = "2026-05-25 00:00:00", window_days: int = 7) -> DataFrame:
-    """Hourly-mean forecasts from a per-station daily profile fitted before ``cutoff`` (UTC).
-
-    The model for a station and UTC hour of day is the mean of its hourly means
-    at that hour over the last ``window_days`` training days, falling back to
-    the station's mean over that window, then to its mean over all training
-    hours.  Averaging several days smooths the day-to-day noise a single
-    previous day carries.  Rows are the hours at or after the cutoff that have
+def forecast_next_hours(stored: DataFrame, cutoff: str = "2026-05-25 00:00:00", half_life_days: float = 3.0) -> DataFrame:
+    """Hourly-mean forecasts from a model fitted on all hours before ``cutoff`` (UTC).
+
+    A forecast is the network's daily cycle at that UTC hour plus the station's
+    level, the weighted mean of its distance from that cycle.  A training hour
+    counts half as much for every ``half_life_days`` of age, so the level
+    follows the weather while older days steady it.  Rows are the hours at or after the cutoff that have
     a mean and a training hour at least 24 hours earlier.
     """
-    h = rd.hourly_station_stats(stored).select("station", "hour", "mean_t")
+    h = rd.hourly_station_stats(stored).select("station", "hour", "mean_t", _hour_of_day(F.col("hour")).alias("hod"))
     cut = _cutoff(cutoff)
     train = h.where(F.col("hour") < cut)
-    test = h.where(F.col("hour") >= cut)
-    recent = train.where(F.col("hour") >= cut - F.expr(f"INTERVAL {window_days} DAYS"))
-    profile = recent.groupBy("station", _hour_of_day(F.col("hour")).alias("hod")).agg(
-        F.avg("mean_t").alias("_profile")
-    )
-    stats = train.groupBy("station").agg(
-        F.min("hour").alias("_first"), F.avg("mean_t").alias("_all"),
-        F.avg(F.when(F.col("hour") >= cut - F.expr(f"INTERVAL {window_days} DAYS"), F.col("mean_t"))).alias("_recent"),
+    cycle = train.groupBy("hod").agg(F.avg("mean_t").alias("_cycle"))
+    age = (F.unix_micros(cut) - F.unix_micros("hour")) / F.lit(MICROS_PER_DAY)
+    weight = F.pow(F.lit(0.5), age / half_life_days)
+    levels = train.join(cycle, "hod").groupBy("station").agg(
+        F.min("hour").alias("_first"),
+        (F.sum((F.col("mean_t") - F.col("_cycle")) * weight) / F.sum(weight)).alias("_level"),
     )
-    t = test.withColumn("hod", _hour_of_day(F.col("hour"))).join(stats, "station").where(
+    overall = train.agg(F.avg("mean_t").alias("_overall"))
+    t = h.where(F.col("hour") >= cut).join(levels, "station").where(
         F.col("_first") <= F.col("hour") - F.expr("INTERVAL 24 HOURS")
     )
-    t = t.join(profile, ["station", "hod"], "left")
-    forecast = F.coalesce(F.col("_profile"), F.col("_recent"), F.col("_all"))
-    return t.select("station", "hour", forecast.alias("forecast"))
+    t = t.join(cycle, "hod", "left").join(F.broadcast(overall))
+    return t.select("station", "hour", (F.coalesce("_cycle", "_overall") + F.col("_level")).alias("forecast"))
 
 
 def diurnal_vectors(stored: DataFrame, utc_offset_hours: float = 2) -> DataFrame:
@@ -64,7 +61,7 @@ def diurnal_vectors(stored: DataFrame, utc_offset_hours: float = 2) -> DataFrame
     return full.select("station", F.transform("_p", lambda x: x["mean_t"]).alias("profile"))
 
 
-def station_profile_clusters(stored: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def station_profile_clusters(stored: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Stations clustered by their mean daily temperature cycle.
 
     Spark ML k-means (k-means|| initialisation) gives the starting centres;
@@ -96,8 +93,13 @@ def station_profile_clusters(stored: DataFrame, k: int = 4, seed: int = 7, max_r
         ])
         return df.withColumn("_best", F.array_min(dists)).withColumn("cluster", F.col("_best.c"))
 
-    for _ in range(max_rounds):
+    seen = set()
+    while True:
         a = assign(vec, centres)
+        placed = a.agg(F.bit_xor(F.xxhash64("station", "cluster"))).first()[0]
+        if placed in seen:  # no station moved: each is nearest to the mean of its own cluster
+            break
+        seen.add(placed)
         means = a.groupBy("cluster").agg(
             *[F.avg(F.col("profile")[h]).alias(f"h{h}") for h in range(HOURS)]
         ).collect()
@@ -108,12 +110,7 @@ def station_profile_clusters(stored: DataFrame, k: int = 4, seed: int = 7, max_r
             for i in range(k):
                 if i not in new_centres:
                     new_centres[i] = list(map(float, far))
-        ordered = [new_centres[i] for i in range(k)]
-        # Unchanged centres mean unchanged assignments: each station is nearest
-        # to the mean of its own cluster.
-        if ordered == centres:
-            break
-        centres = ordered
+        centres = [new_centres[i] for i in range(k)]
     out = assign(vec, centres)
     return out.select("station", F.col("cluster").cast("int").alias("cluster"), F.col("_best.d").alias("distance"))
 

@@ -3,7 +3,7 @@
 Each endpoint's polls are walked in (polled_at, snapshot_id) order with the
 bucketed helpers of :mod:`sensorfeed.operators.sequences`, so one very busy
 endpoint is still spread over one task per day of polls.  Bodies are compared
-byte for byte.
+by a digest made before any shuffle.
 """
 
 from __future__ import annotations
@@ -18,30 +18,34 @@ from sensorfeed.operators import snapshots as snap
 ORDER = ["polled_at", "snapshot_id"]
 
 
-def with_resent_flag(responses: DataFrame) -> DataFrame:
-    """Status-200 polls with ``resent``: the body equals the endpoint's preceding 200 body."""
-    ok = snap.successful_responses(responses)
-    p = seq.with_previous(ok, ["endpoint_id"], ORDER, ["snapshot_id", "body"])
-    resent = F.col("prev_snapshot_id").isNotNull() & F.col("body").eqNullSafe(F.col("prev_body"))
-    return p.withColumn("resent", resent).drop("prev_snapshot_id", "prev_body", seq.BUCKET)
+def with_resent_flag(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Status-200 polls with ``resent``: the body equals the endpoint's preceding 200 body.
+
+    ``keep`` names further columns to return.
+    """
+    ok = snap.successful_responses(responses).select(
+        "snapshot_id", "endpoint_id", "polled_at", *(keep or []), F.sha2("body", 256).alias("_digest"))
+    p = seq.with_previous(ok, ["endpoint_id"], ORDER, ["snapshot_id", "_digest"])
+    resent = F.col("prev_snapshot_id").isNotNull() & F.col("_digest").eqNullSafe(F.col("prev__digest"))
+    return p.withColumn("resent", resent).drop("_digest", "prev_snapshot_id", "prev__digest", seq.BUCKET)
 
 
 def changed_snapshots_only(responses: DataFrame) -> DataFrame:
     """Status-200 polls whose body differs from the endpoint's previous 200 body."""
-    return with_resent_flag(responses).where(~F.col("resent")).select(
+    return with_resent_flag(responses, ["body"]).where(~F.col("resent")).select(
         "snapshot_id", "endpoint_id", "polled_at", "body"
     )
 
 
 def snapshot_station_churn(responses: DataFrame) -> DataFrame:
     """Per usable snapshot after an endpoint's first: stations that appeared and vanished."""
-    u = snap.reading_station_sets(responses)
-    p = seq.with_previous(u, ["endpoint_id"], ORDER, ["snapshot_id", "stations", "body"])
+    u = snap.reading_station_sets(responses).withColumn("_digest", F.sha2("body", 256)).drop("body")
+    p = seq.with_previous(u, ["endpoint_id"], ORDER, ["snapshot_id", "stations", "_digest"])
     return p.where(F.col("prev_snapshot_id").isNotNull()).select(
         "snapshot_id", "endpoint_id", "polled_at",
         F.size(F.array_except("stations", "prev_stations")).cast("long").alias("added"),
         F.size(F.array_except("prev_stations", "stations")).cast("long").alias("removed"),
-        F.col("body").eqNullSafe(F.col("prev_body")).alias("same_body"),
+        F.col("_digest").eqNullSafe(F.col("prev__digest")).alias("same_body"),
     )
 
 
@@ -56,7 +60,7 @@ def endpoint_poll_health(responses: DataFrame, endpoints: DataFrame) -> DataFram
     d = shaped.join(resent, "snapshot_id", "left")
     agg = d.groupBy("endpoint_id", utc_hour(F.col("polled_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("polls"),
-        F.sum((F.col("status") == 200).cast("long")).alias("ok"),
+        F.count_if(F.col("status") == 200).alias("ok"),
         F.sum(F.col("status").isNull().cast("long")).alias("failed"),
         F.sum((F.col("status").isNotNull() & (F.col("status") != 200)).cast("long")).alias("http_error"),
         F.sum(F.coalesce(F.col("valid"), F.lit(False)).cast("long")).alias("usable"),

@@ -39,7 +39,7 @@ def _fetch_batches(transport: Transport, timeout_s: float):
         for pdf in batches:
             rows = []
             for endpoint_id, url in zip(pdf["endpoint_id"], pdf["url"]):
-                polled_at = pd.Timestamp.now(tz="UTC").tz_localize(None)
+                polled_at = pd.Timestamp.now(tz="UTC")
                 # A failed request loses only its own row, never the job.
                 try:
                     status, body = transport(url, timeout_s)

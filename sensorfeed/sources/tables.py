@@ -5,19 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorfeed import schemas
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A landed file written as one row group scans as one task, which leaves the
-    CPU-heavy parsing on one core.  Large inputs scan as many splits and are
-    returned unchanged, so this never reshuffles a big table.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+from sensorfeed.sources.topic import MAX_FILES_PER_TRIGGER
 
 
 class LandedTables:
@@ -35,7 +23,7 @@ class LandedTables:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return spread(self.spark.read.parquet(self.path(name)))
+        return self.spark.read.parquet(self.path(name))
 
     def feed_endpoints(self) -> DataFrame:
         return self.table("feed_endpoints")
@@ -52,13 +40,15 @@ class LandedTables:
     def stored_readings(self) -> DataFrame:
         return self.table("stored_readings")
 
-    def stream(self, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-        """A landed table read as a stream of its files (new files arrive as new batches)."""
-        reader = self.spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.folder)
+    def stream(self, name: str, schema, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+        """A landed table read as a stream of its files (new files arrive as new batches).
+
+        The table may be one file or a folder of files: a path with a pattern is
+        listed like any other, where the plain path of a single file would be refused.
+        """
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
-    def topic_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+    def topic_stream(self, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
         """The landed topic read as a stream: a file stand-in for a Kafka subscription."""
         return self.stream("topic_messages", schemas.TOPIC_SCHEMA, max_files_per_trigger)

@@ -14,19 +14,21 @@ from sensorfeed import schemas
 
 # Longest time a send may block before the producer gives up, in milliseconds.
 MAX_BLOCK_MS = 5000
+# What one micro-batch reads at most, so that the first one is not the whole topic.
+MAX_OFFSETS_PER_TRIGGER = 20_000_000
+MAX_FILES_PER_TRIGGER = 64
 
 
 def kafka_subscribe_options(bootstrap_servers: str, topic: str,
-                            max_offsets_per_trigger: int | None = None,
+                            max_offsets_per_trigger: int = MAX_OFFSETS_PER_TRIGGER,
                             min_partitions: int | None = None) -> dict[str, str]:
     """Options of a Kafka subscription that starts at the earliest offset."""
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(max_offsets_per_trigger),
     }
-    if max_offsets_per_trigger:
-        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
     return opts
@@ -56,9 +58,8 @@ def subscribe(spark: SparkSession, topic: str, bootstrap_servers: str | None = N
     if not landed_path:
         raise ValueError("give bootstrap_servers or landed_path")
     if streaming:
-        reader = spark.readStream.schema(schemas.TOPIC_SCHEMA)
-        if limits.get("max_files_per_trigger"):
-            reader = reader.option("maxFilesPerTrigger", limits["max_files_per_trigger"])
+        reader = spark.readStream.schema(schemas.TOPIC_SCHEMA).option(
+            "maxFilesPerTrigger", limits.get("max_files_per_trigger", MAX_FILES_PER_TRIGGER))
         df = reader.parquet(landed_path)
     else:
         df = spark.read.schema(schemas.TOPIC_SCHEMA).parquet(landed_path)
@@ -72,7 +73,7 @@ def read_topic(messages: DataFrame, topic: str = schemas.AIR_TEMPERATURE_TOPIC)
     deduplicating on the position keeps every distinct message, null payloads
     and resends at other offsets included.  On a batch table this is one
     aggregation with map-side combining; on a stream use
-    :func:`sensorfeed.streaming.stateful.distinct_positions`.
+    :class:`sensorfeed.streaming.positions.SeenPositions`.
     """
     return (
         messages.where(F.col("topic") == topic)

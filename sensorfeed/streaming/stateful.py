@@ -1,8 +1,10 @@
 """Per-station streams over the topic: hourly statistics, current conditions, deduplication.
 
-All of them start from the same typed stream: distinct broker positions of
-topic ``air_temperature`` (landed copies dropped by a watermark-bounded state),
-parsed by the fixed six-field schema, with a station and a reading time.
+All of them type the messages of topic ``air_temperature`` by the fixed six-field
+schema and keep those with a station and a reading time.  Their results do not
+depend on how the topic is cut into files and micro-batches, nor on the order of
+those: no watermark drops late messages (but for the statistics of closed hours,
+which are defined by one), and a message that is landed twice counts once.
 """
 
 from __future__ import annotations
@@ -18,67 +20,65 @@ from sensorfeed.functions.timeparts import utc_date, utc_hour
 from sensorfeed.operators import messages as msg
 from sensorfeed.sources.readings_table import VersionedTable
 from sensorfeed.streaming.micro_batches import write_micro_batches
+from sensorfeed.streaming.positions import SeenPositions
+from sensorfeed.workspace import folder_exists
 
 CURRENT_SCHEMA = (
     "station STRING, timestamp TIMESTAMP, temperature DOUBLE, name STRING, latitude DOUBLE, "
     "longitude DOUBLE, broker_ts TIMESTAMP, partition INT, offset BIGINT"
 )
-HOURLY_SCHEMA = "station STRING, hour TIMESTAMP, n BIGINT, min_t DOUBLE, max_t DOUBLE, mean_t DOUBLE"
+HOURLY_PARTS = "station STRING, hour TIMESTAMP, n BIGINT, min_t DOUBLE, max_t DOUBLE, sum_t DOUBLE, batch_id BIGINT"
 DEDUPE_SCHEMA = (
     "station_id STRING, timestamp TIMESTAMP, partition INT, offset BIGINT, temperature DOUBLE, "
-    "name STRING, latitude DOUBLE, longitude DOUBLE, day DATE"
+    "name STRING, latitude DOUBLE, longitude DOUBLE, broker_ts TIMESTAMP, day DATE"
 )
+DEDUPE_VALUES = ["partition", "offset", "temperature", "name", "latitude", "longitude", "broker_ts"]
 
 
-def distinct_positions(stream: DataFrame, copy_window: str = "1 day") -> DataFrame:
-    """Air-temperature messages with landed copies of one broker position dropped.
-
-    Copies of a position carry the same broker timestamp, so state only needs
-    to remember a position for ``copy_window`` past the watermark.
-    """
-    air = stream.where(F.col("topic") == schemas.AIR_TEMPERATURE_TOPIC)
-    return air.withWatermark("timestamp", copy_window).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
-
-
-def keyed_stream(stream: DataFrame, copy_window: str = "1 day") -> DataFrame:
+def keyed_readings(messages: DataFrame) -> DataFrame:
     """Typed messages with a station id and a reading time, plus ``station`` and ``broker_ts``."""
-    d = distinct_positions(stream, copy_window).withColumnRenamed("timestamp", "broker_ts")
-    parsed = msg.parse_messages(d, keep=["partition", "offset", "broker_ts"])
+    air = messages.where(F.col("topic") == schemas.AIR_TEMPERATURE_TOPIC).withColumnRenamed("timestamp", "broker_ts")
+    parsed = msg.parse_messages(air, keep=["partition", "offset", "broker_ts"])
     kept = keep_where(parsed, F.col("station_id").isNotNull() & F.col("timestamp").isNotNull())
     return kept.withColumn("station", station_key(F.col("station_id")))
 
 
-def station_hourly_stats_stream(stream: DataFrame) -> DataFrame:
-    """Per station and UTC hour: count, min, max and mean, updated as messages arrive."""
-    k = keyed_stream(stream)
-    k = keep_where(k, msg.usable_temperature(F.col("temperature")))
-    return k.groupBy("station", utc_hour(F.col("timestamp")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("temperature").alias("min_t"),
-        F.max("temperature").alias("max_t"), F.avg("temperature").alias("mean_t"),
-    )
-
+def hourly_parts_writer(folder: str, seen: SeenPositions):
+    """foreachBatch writer adding what each micro-batch contributes to every station hour.
 
-def upsert_writer(table: VersionedTable, keys: list[str]):
-    """foreachBatch writer: rows of the batch replace the table's rows with the same key."""
+    A batch writes only its own contribution, in its own partition, so a late message
+    costs one more row and a replayed batch replaces what it wrote before.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = table.current()
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        table.replace(kept.unionByName(batch.select(*current.columns)))
+        air = batch.where(F.col("topic") == schemas.AIR_TEMPERATURE_TOPIC)
+        k = keyed_readings(seen.fresh(air, batch_id))
+        k = keep_where(k, msg.usable_temperature(F.col("temperature")))
+        parts = k.groupBy("station", utc_hour(F.col("timestamp")).alias("hour")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("temperature").alias("min_t"),
+            F.max("temperature").alias("max_t"), F.sum("temperature").alias("sum_t"),
+        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(folder))
 
     return write
 
 
-def run_station_hourly_stats(stream: DataFrame, table: VersionedTable, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Keep ``table`` equal to the running hourly statistics; resumes from ``checkpoint``."""
-    agg = station_hourly_stats_stream(stream)
-    w = agg.writeStream.outputMode("update").foreachBatch(upsert_writer(table, ["station", "hour"]))
-    w = w.option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+def run_station_hourly_stats(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the running hourly statistics in ``folder``; resumes from ``checkpoint``.
+
+    Positions already counted are remembered beside them.
+    """
+    seen = SeenPositions(stream.sparkSession, f"{folder}-positions")
+    return write_micro_batches(stream, hourly_parts_writer(folder, seen), checkpoint, available_now=available_now)
+
+
+def station_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and UTC hour: count, min, max and mean of all messages so far."""
+    parts = spark.read.schema(HOURLY_PARTS).parquet(folder)
+    return parts.groupBy("station", "hour").agg(
+        F.sum("n").alias("n"), F.min("min_t").alias("min_t"), F.max("max_t").alias("max_t"),
+        (F.sum("sum_t") / F.sum("n")).alias("mean_t"),
+    )
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -97,8 +97,7 @@ def current_conditions_writer(table: VersionedTable):
     message older than the stored one never replaces it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        cand = _latest(batch.select("station", "timestamp", "temperature", "name", "latitude", "longitude",
-                                    "broker_ts", "partition", "offset"))
+        cand = _latest(keyed_readings(batch))
         table.replace(_latest(table.current().unionByName(cand)))
 
     return write
@@ -106,39 +105,35 @@ def current_conditions_writer(table: VersionedTable):
 
 def run_current_conditions(stream: DataFrame, table: VersionedTable, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    return write_micro_batches(keyed_stream(stream), current_conditions_writer(table), checkpoint,
+    return write_micro_batches(stream, current_conditions_writer(table), checkpoint,
                                available_now=available_now)
 
 
 def dedupe_writer(folder: str):
-    """foreachBatch writer appending only readings (station id, reading time) not stored yet.
+    """foreachBatch writer storing each reading (station id, reading time) once: its first message in broker order.
 
-    Within a batch the earliest message in broker order wins.  The table is
-    partitioned by the reading's UTC day, and each batch reads back only the
-    days it touches to check which readings are already stored.
+    The table is partitioned by the reading's UTC day.  A batch rewrites the days it
+    touches, so an earlier message takes the place of a stored later one in whatever
+    order they arrive, and running a batch again changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        new = keyed_readings(batch).withColumn("day", utc_date(F.col("timestamp")))
+        rows = new.select("station_id", "timestamp", *DEDUPE_VALUES, "day")
+        if folder_exists(spark, folder):
+            stored = spark.read.schema(DEDUPE_SCHEMA).parquet(folder)
+            rows = rows.unionByName(stored.join(new.select("day").distinct(), "day", "left_semi"))
         order = F.struct(F.unix_micros("broker_ts"), F.col("partition"), F.col("offset"))
-        row = F.struct("partition", "offset", "temperature", "name", "latitude", "longitude")
-        best = batch.groupBy("station_id", "timestamp").agg(F.min_by(row, order).alias("r")).select(
-            "station_id", "timestamp", "r.*"
-        ).withColumn("day", utc_date(F.col("timestamp"))).cache()
-        days = [r[0] for r in best.select("day").distinct().collect()]
-        try:
-            stored = spark.read.schema(DEDUPE_SCHEMA).parquet(folder).where(F.col("day").isin(days))
-            fresh = best.join(stored.select("station_id", "timestamp"), ["station_id", "timestamp"], "left_anti")
-        except Exception:
-            fresh = best
-        fresh.write.mode("append").partitionBy("day").parquet(folder)
-        best.unpersist()
+        best = rows.groupBy("station_id", "timestamp", "day").agg(F.min_by(F.struct(*DEDUPE_VALUES), order).alias("r"))
+        (best.select("station_id", "timestamp", "r.*", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder))
 
     return write
 
 
 def run_dedupe_readings(stream: DataFrame, folder: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    return write_micro_batches(keyed_stream(stream), dedupe_writer(folder), checkpoint,
+    return write_micro_batches(stream, dedupe_writer(folder), checkpoint,
                                available_now=available_now)
 
 

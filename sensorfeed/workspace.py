@@ -28,6 +28,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/sensorfeed-runs/{label}-{uuid.uuid4().hex}"
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is there, in whatever file system its path names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as a table in the shared folder and read back: a durable cut of its lineage."""
     path = new_run_dir(df.sparkSession, label)

@@ -11,6 +11,7 @@ from sensorfeed import schemas
 from sensorfeed.plans import pipelines as pl
 from sensorfeed.sources import http
 from sensorfeed.sources.readings_table import ReadingsTable
+from sensorfeed.streaming.positions import SeenPositions
 from tests.conftest import scale_dir
 
 
@@ -42,7 +43,7 @@ def test_topic_to_table_restart_adds_nothing(spark):
 
 def test_replay_safe_batch_overwrites_itself(spark):
     work = tempfile.mkdtemp(prefix="replay-test-")
-    writer = pl.replay_safe_batch(os.path.join(work, "table"))
+    writer = pl.replay_safe_batch(os.path.join(work, "table"), SeenPositions(spark, os.path.join(work, "positions")))
     batch = _landed_topic(spark).where(F.col("topic") == "air_temperature")
     writer(batch, 0)
     writer(batch, 0)  # the same batch again, as after a crash before the commit
