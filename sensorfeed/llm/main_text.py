@@ -37,6 +37,8 @@ _OTHER_THAN_CONTENT = re.compile(
     r"notices?|overlay|pagination|popup|promo\w*|recommend\w*|related|replies|reply|respond|search|share|sharing|sidebar|"
     r"signup|skip|social|sponsor\w*|subscribe|tags|toolbar|widget)(?![a-z])", re.IGNORECASE)
 
+_NAMED_AS_CONTENT = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])", re.IGNORECASE)
+
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr".split())
 _PARTS = set("article aside blockquote body button dialog div dl fieldset figure footer form header main menu nav ol section "
@@ -84,7 +86,7 @@ def blocks(page: str) -> list[Block]:
         if tag in _INLINE:
             if tag == "a":
                 in_link = not closing
-            elif tag in ("br", "img", "wbr") and tag == "br":
+            elif tag == "br":
                 texts.append(" ")
             continue
         if not tag:
@@ -100,7 +102,7 @@ def blocks(page: str) -> list[Block]:
             if tag in open_tags:
                 del parts[len(parts) - 1 - open_tags[::-1].index(tag):]
         else:
-            article = parts[-1][2] or tag in ("article", "main")
+            article = parts[-1][2] or tag in ("article", "main") or bool(tag != "body" and _NAMED_AS_CONTENT.search(names))
             other = other and tag not in ("body", "article", "main")
             parts.append((tag, parts[-1][1] or other or tag in _NO_CONTENT or (tag == "header" and not article), article))
     finish()

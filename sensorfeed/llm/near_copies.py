@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorfeed.llm.components import connected_components
+from sensorfeed.llm.frequent import most_frequent
 from sensorfeed.llm.textbytes import Words, byte_blocks, mix, shingles
 from sensorfeed.workspace import written
 
@@ -80,7 +81,7 @@ def set_table(documents: DataFrame, size: int = 5) -> DataFrame:
 
 
 def frequent_shingles(documents: DataFrame, size: int = 5) -> np.ndarray:
-    """The ``FREQUENT_TABLE`` most frequent shingles of the corpus, as sorted hashes."""
+    """At most ``FREQUENT_TABLE`` of the most frequent shingles of the corpus, as sorted hashes."""
 
     def run(batches):
         for batch in batches:
@@ -90,7 +91,7 @@ def frequent_shingles(documents: DataFrame, size: int = 5) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(counts[often])], ["h", "n"])
 
     counts = documents.select("text").mapInArrow(run, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "h").limit(FREQUENT_TABLE).select("h").toArrow()
+    top = most_frequent(written(counts, "frequent-shingles"), FREQUENT_TABLE).select("h").toArrow()
     return np.sort(top.column(0).to_numpy().view(np.uint64))
 
 

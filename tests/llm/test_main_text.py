@@ -16,6 +16,8 @@ PAGES = {
                       f"<!-- <p>no</p> --><div class=ad>Buy this now, it is very good.</div><main>{ARTICLE}</main><aside><p>Other things you may "
                       "want to read on this site some day.</p></aside><form><label>Your name</label><button>Send</button></form>"
                       "<div id='comments'><h3>Comments</h3><p>I liked this article very much, thanks for it.</p></div>",
+    "named parts": f"<div id=top-menu><a href='/'>Home</a></div><div class='post-content'>{ARTICLE}</div><div class='post-comments'><p>So "
+                   "many words about this article that nobody asked for, one after the other.</p></div>",
     "cut short": f"{MENU}<div class='ad'>An advert</div><article>{ARTICLE.removesuffix('</p>')}",
 }
 
