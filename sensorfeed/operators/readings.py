@@ -274,28 +274,25 @@ def heat_episodes(stored: DataFrame, threshold: float = 22.0, min_duration_minut
 def _smooth_sorted(alpha: float):
     """Per-partition EWMA over rows sorted by (station, bucket, timestamp).
 
-    Each (station, bucket) run starts from its own first reading; the running
-    value is kept across Arrow batches, so a run split between batches is
-    smoothed as one.
+    Each (station, bucket) run starts from its own first reading.  A run that
+    goes on in the next Arrow batch starts there from its last smoothed value.
     """
-    q = 1.0 - alpha
-
     def run(batches):
-        key, value, k = None, 0.0, 0
+        last, value, k = None, 0.0, -1
         for pdf in batches:
-            stations = pdf["station"].tolist()
-            buckets = pdf["_bucket"].tolist()
-            temps = pdf["temperature"].tolist()
-            local, ks = [], []
-            for st, b, x in zip(stations, buckets, temps):
-                if (st, b) == key:
-                    value = alpha * x + q * value
-                    k += 1
-                else:
-                    key, value, k = (st, b), x, 0
-                local.append(value)
-                ks.append(k)
-            yield pdf.assign(_k=ks, _local=local)
+            if pdf.empty:
+                continue
+            keys = pdf[["station", "_bucket"]].reset_index(drop=True)
+            temps = pdf["temperature"].reset_index(drop=True)
+            goes_on = last is not None and last == tuple(keys.iloc[0])
+            if goes_on:
+                keys = pd.concat([keys.iloc[:1], keys], ignore_index=True)
+                temps = pd.concat([pd.Series([value]), temps], ignore_index=True)
+            runs = (keys != keys.shift()).any(axis=1).cumsum()
+            local = temps.groupby(runs).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+            ks = temps.groupby(runs).cumcount().to_numpy() + (k if goes_on else 0) * (runs == 1).to_numpy()
+            last, value, k = tuple(keys.iloc[-1]), local[-1], ks[-1]
+            yield pdf.assign(_k=ks[int(goes_on):], _local=local[int(goes_on):])
 
     return run
 
@@ -413,14 +410,10 @@ def dedupe_stored_readings(stored: DataFrame) -> DataFrame:
 def reading_quality_flags(stored: DataFrame) -> DataFrame:
     """Every stored row with ``flag``: its first defect, or ``good``.
 
-    The duplicate check compares each row with its group's smallest id, found
-    by an aggregation (partial, map-side) and a join on the six values; a
-    group of copies holding a large share of the table is split by adaptive
-    skew-join handling rather than held by one window task.
+    All copies of a row have the same defects, so the duplicate check only
+    concerns rows without one: it compares them with their group's smallest id,
+    found by an aggregation (partial, map-side) and a join on the six values.
     """
-    first = stored.groupBy(*VALUE_COLUMNS).agg(F.min("id").alias("_first_id"))
-    cond = [stored[c].eqNullSafe(first[c]) for c in VALUE_COLUMNS]
-    d = stored.join(first, cond, "left").select(stored["*"], first["_first_id"])
     t = F.col("temperature")
     lat, lon = F.col("latitude"), F.col("longitude")
     all_null = F.lit(True)
@@ -435,10 +428,14 @@ def reading_quality_flags(stored: DataFrame) -> DataFrame:
         .when(lat.isNull() | lon.isNull() | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180),
               "no_position")
         .when(F.col("station_id") != station_key(F.col("station_id")), "id_format")
-        .when(F.col("id") != F.col("_first_id"), "duplicate")
-        .otherwise("good")
     )
-    return d.select("id", flag.alias("flag"))
+    defects = stored.withColumn("flag", flag)
+    sound = defects.where("flag is null").drop("flag")
+    first = sound.groupBy(*VALUE_COLUMNS).agg(F.min("id").alias("_first_id"))
+    cond = [sound[c].eqNullSafe(first[c]) for c in VALUE_COLUMNS]
+    checked = sound.join(first, cond, "left").select(
+        sound["*"], F.when(sound["id"] != first["_first_id"], "duplicate").otherwise("good").alias("flag"))
+    return defects.where("flag is not null").select("id", "flag").unionByName(checked.select("id", "flag"))
 
 
 def spatial_grid_means(stored: DataFrame, cell_degrees: float = 0.1) -> DataFrame:
