@@ -27,7 +27,7 @@ from sensorfeed.sources import topic as topic_io
 from sensorfeed.sources.readings_table import ReadingsTable, VersionedTable, write_day_partitions
 from sensorfeed.sources.tables import LandedTables
 from sensorfeed.streaming import stateful
-from sensorfeed.workspace import new_run_dir
+from sensorfeed.workspace import new_run_dir, written
 
 
 def _t(spark: SparkSession, folder: str) -> LandedTables:
@@ -250,8 +250,9 @@ def station_history(spark, folder):
 def merge_station_dimension(dim: VersionedTable, responses: DataFrame) -> None:
     """Fold new snapshots into the station dimension, closing versions that changed.
 
-    Stored versions re-enter as observations at their start time, so a merge
-    of new snapshots extends, splits or closes them exactly as a rebuild would.
+    Stored versions re-enter as observations at their start time.  Snapshots that
+    are newer than all stored versions give the same history as a rebuild; one that falls within a
+    stored version ends it there, and what followed in it is only known to a rebuild.
     """
     new = st.station_history(responses)
     old = dim.current()
@@ -333,7 +334,8 @@ def payload_key_drift(spark, folder):
 
 def quarantine_bad_messages(spark, folder):
     """Store good messages as readings and bad ones, with payload and reason, in a quarantine table."""
-    classified = msg.classify_messages(read_topic(spark, folder)).cache()
+    bad_value = F.when(F.col("reason").isNotNull(), F.col("value"))
+    classified = written(msg.classify_messages(read_topic(spark, folder)).withColumn("value", bad_value), "classified")
     good_table = ReadingsTable(spark, new_run_dir(spark, "readings"), name="readings_checked").ensure()
     good = classified.where(F.col("reason").isNull())
     good_table.append(good.select(random_uuid().alias("id"), *schemas.PARSED_COLUMNS))
