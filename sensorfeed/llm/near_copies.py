@@ -85,10 +85,12 @@ def frequent_shingles(documents: DataFrame, size: int = 5) -> np.ndarray:
 
     def run(batches):
         for batch in batches:
-            found = list(_sets(batch.column(0), size))
-            hashes, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= FREQUENT_IN_BATCH
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(counts[often])], ["h", "n"])
+            hashes = np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column(0), size)])
+            hashes.sort()
+            # of equal neighbours, those with enough more behind them
+            often = np.unique(hashes[:1 - FREQUENT_IN_BATCH][hashes[FREQUENT_IN_BATCH - 1:] == hashes[:1 - FREQUENT_IN_BATCH]])
+            counts = np.searchsorted(hashes, often, side="right") - np.searchsorted(hashes, often)
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(counts)], ["h", "n"])
 
     counts = documents.select("text").mapInArrow(run, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
     top = most_frequent(written(counts, "frequent-shingles"), FREQUENT_TABLE).select("h").toArrow()
