@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from sensorfeed import schemas
 from sensorfeed.functions.keys import random_uuid
+from sensorfeed.functions.rows import keep_where
 from sensorfeed.functions.timeparts import utc_date
+from sensorfeed.operators import combined
 from sensorfeed.operators import messages as msg
 from sensorfeed.operators import models as mdl
 from sensorfeed.operators import polls
@@ -471,3 +473,34 @@ def stream_watermarked_hourly_stats(spark, folder):
                                           new_run_dir(spark, "checkpoint")).awaitTermination()
     return spark.read.schema("station STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, "
                              "mean_t DOUBLE").parquet(out)
+
+
+# --- several sources -------------------------------------------------------
+
+def backfill_from_snapshots(spark, folder):
+    """Append the readings that only the snapshots have to a copy of the readings table; returns what was added."""
+    t = _t(spark, folder)
+    table = ReadingsTable(spark, new_run_dir(spark, "readings"), name="readings_backfilled").ensure()
+    table.append(t.stored_readings())
+    added = written(combined.missing_readings(t.poll_responses(), table.scan()), "backfill")
+    table.append(added)
+    return added
+
+
+def clean_readings_table(spark, folder):
+    """Write the analysts' table of good readings, and the bad messages with their reason beside it."""
+    t = _t(spark, folder)
+    air = t.topic_messages().where(F.col("topic") == schemas.AIR_TEMPERATURE_TOPIC).withColumnRenamed("timestamp", "broker_ts")
+    classified = msg.classify_messages(air, keep=["partition", "offset", "broker_ts"])
+    keep_where(classified, F.col("reason").isNotNull()).select("partition", "offset", "reason").distinct().write.parquet(
+        new_run_dir(spark, "quarantine"))
+    return written(combined.clean_readings(classified, st.station_history(t.poll_responses())), "clean-readings")
+
+
+def hourly_weather_from_topics(spark, folder):
+    return combined.hourly_weather(_t(spark, folder).topic_messages())
+
+
+def merge_mirrored_feeds(spark, folder):
+    t = _t(spark, folder)
+    return combined.merged_feeds(t.poll_responses(), t.feed_endpoints())

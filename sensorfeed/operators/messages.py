@@ -143,13 +143,13 @@ def payload_key_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_rainfall(messages: DataFrame) -> DataFrame:
+def parse_rainfall(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rainfall messages typed as station id, millimetres and reading time."""
     d = with_parsed_payload(messages, schemas.RAINFALL_DOC_SCHEMA)
     obj = is_json_object(F.col("_doc"), F.col("_text"))
     doc = F.col("_doc")
     return d.select(
-        "partition", "offset",
+        *(keep or ["partition", "offset"]),
         F.when(obj, doc["station_id"]).alias("station_id"),
         F.when(obj, jv.as_double(doc["value"])).alias("rainfall_mm"),
         F.when(obj, et.variant_to_instant(doc["timestamp"])).alias("timestamp"),
