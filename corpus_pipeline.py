@@ -31,7 +31,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier document or paragraph already has."""
-    cut = remove_repeats(docs, result="_left", as_text=True)
+    cut = remove_repeats(docs.drop("n_chars"), result="_left", as_text=True)
     text = F.when(F.col("_left.n_removed") > 0, F.col("_left.kept")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -154,7 +154,6 @@ def _later_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, n): ``n`` successive windows from byte ``start`` on are repeats."""
-    documents = documents.select("doc_id", "text")
 
     def parse(batches):
         for batch in batches:
@@ -183,14 +182,15 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
             if parts:
                 yield _settled(parts).select(["trigger", *_FIELDS[2:]])
 
-    parsed = documents.where("doc_id is not null").mapInArrow(parse, _ROW)
+    parsed = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(parse, _ROW)
     phrases = written(parsed.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc_id", "start")
                       .mapInArrow(_later, _FOUND), "phrases")
-    open_ones = phrases.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    open_ones = phrases.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_open_spans"))
     open_ones = open_ones.withColumnRenamed("doc_id", "_open")
-    # a left join, as in remove_repeats, so that Spark shuffles the texts once for both
-    inner = documents.join(open_ones, F.col("doc_id") == F.col("_open"), "left").select("doc_id", "text", "spans").mapInArrow(
-        suffixes, "trigger long, doc_id long, start int, n int")
+    # a left join with all columns, as in remove_repeats, so that Spark shuffles the texts once for both
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
+    inner = documents.join(open_ones, F.col("doc_id") == F.col("_open"), "left").select(
+        "doc_id", "text", "_open_spans", *others).mapInArrow(suffixes, "trigger long, doc_id long, start int, n int")
     inner = inner.repartition("trigger").sortWithinPartitions("trigger", "doc_id", "start").mapInArrow(_later_suffixes, _FOUND)
     return phrases.where("again").unionByName(inner.where("again")).select("doc_id", "start", "n")
 
