@@ -18,8 +18,8 @@ Equal sets become one row before anything is compared.  A group of documents
 under one key is first compared with its most central member; pairs within the group
 are only compared where that left them in different classes.  So a group of
 thousands of near copies costs about one comparison for each member.  Bounds on
-what two sets can share leave out most pairs before any set is fetched: shingles that
-occur nowhere else, the number of common keys, and a sketch of each set.
+what two sets can share leave out most pairs before any set is fetched: their sizes,
+the number of common keys, and a sketch of each set.
 """
 
 from __future__ import annotations
@@ -233,26 +233,23 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, size: int =
         keys.repartition("key").sortWithinPartitions("key", "set_id")
         .mapInArrow(_shared_keys, _KEY_ROW), "shared-keys")
 
-    # a set can have no more in common with another one than its shared keys and what has no key;
     # the set with the most shared keys is nearest to what the others of its group were copied from
-    reach = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("shares"), (F.sum("single") + F.max("hidden")).alias("reach"))
-    shared = shared.join(reach.join(heads.select("set_id", "sketch"), "set_id"), "set_id")
-    centres = shared.groupBy("key").agg(F.max(F.struct("shares", "set_id", "n", "hidden", "reach", "sketch")).alias("centre"))
+    shares = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("shares"))
+    shared = shared.join(shares.join(heads.select("set_id", "sketch"), "set_id"), "set_id")
+    centres = shared.groupBy("key").agg(F.max(F.struct("shares", "set_id", "n", "hidden", "sketch")).alias("centre"))
     near = written(_promising(shared.join(centres, "key").where("set_id <> centre.set_id").select(
-        F.col("centre.set_id").alias("a"), "single", *[F.col(f"centre.{c}").alias(c) for c in ("n", "hidden", "reach", "sketch")],
-        F.col("set_id").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("n", "hidden", "reach", "sketch")]), threshold), "pairs")
+        F.col("centre.set_id").alias("a"), "single", *[F.col(f"centre.{c}").alias(c) for c in ("n", "hidden", "sketch")],
+        F.col("set_id").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("n", "hidden", "sketch")]), threshold), "pairs")
     links = _verified(near, documents, heads, threshold, size)
     classes = connected_components(links)
 
     members = shared.join(classes.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.min("n").alias("smallest")).where("low < high")
-    members = members.join(split, "key").where(
-        F.col("reach") >= _needed(F.col("n"), F.greatest("smallest", F.col("n") * threshold), threshold))
+    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = members.join(split, "key")
     others = members.select("key", F.col("set_id").alias("b"), F.col("component").alias("other_component"),
-                            *[F.col(c).alias(f"other_{c}") for c in ("n", "hidden", "reach", "sketch")])
-    members = members.select("key", "single", F.col("set_id").alias("a"), "component", "n", "hidden", "reach", "sketch")
+                            *[F.col(c).alias(f"other_{c}") for c in ("n", "hidden", "sketch")])
+    members = members.select("key", "single", F.col("set_id").alias("a"), "component", "n", "hidden", "sketch")
     across = members.join(others, "key").where("component < other_component")
     tried = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
     rest = written(_promising(across, threshold).join(tried, ["a", "b"], "left_anti"), "pairs")
@@ -279,8 +276,7 @@ def _promising(common: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) that can reach the threshold, from one row for each key that they share."""
     n, m = F.col("n"), F.col("other_n")
     apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    near = common.where((F.least("reach", "other_reach") >= _needed(n, m, threshold))
-                        & (apart <= n + m - 2 * _needed(n, m, threshold))
+    near = common.where((apart <= n + m - 2 * _needed(n, m, threshold))
                         & (F.least(n, m) >= threshold * F.greatest(n, m) - 1e-6))
     counted = near.groupBy("a", "b", "n", "other_n", "hidden", "other_hidden").agg(F.sum("single").alias("common"))
     return counted.where(F.col("common") + F.greatest("hidden", "other_hidden") >= _needed(n, m, threshold)).select("a", "b")

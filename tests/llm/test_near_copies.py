@@ -38,6 +38,18 @@ def test_classes_equal_those_of_all_pairs(spark, seed):
     assert got == expected_classes(rows)
 
 
+def test_documents_that_are_another_one_plus_new_text(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for pair in range(150):  # words made up for the test
+        n = int(rng.integers(60, 300))
+        text = [f"w{x}" for x in rng.integers(0, 10**9, n + 4)]
+        added = [f"w{x}" for x in rng.integers(0, 10**9, int(n * rng.uniform(0.2, 0.26)))]
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(text + added))]
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected_classes(rows)
+
+
 def test_empty_table_and_rows_without_id(spark):
     schema = "doc_id long, text string"
     assert near_copy_classes(spark.createDataFrame([], schema)).count() == 0
