@@ -92,7 +92,8 @@ def _search(queries: pd.DataFrame, vectors: np.ndarray, to_pivots: np.ndarray, l
                                              zip(cuts, np.append(cuts[1:], len(pivot)), strict=True)] + [[len(pivot)]]))
             for a, b in zip(cuts[:-1].astype(int), cuts[1:].astype(int), strict=True):
                 away = to_pivots[:, pivot[a]]
-                gap = np.maximum(0, np.maximum(distance[a] - away, away - distance[b - 1]))
+                # files of the index can be read in any order, so the ends of a run need not be its extremes
+                gap = np.maximum(0, np.maximum(distance[a:b].min() - away, away - distance[a:b].max()))
                 most = (squares + longest - gap**2) / 2
                 near = np.flatnonzero(((home == pivot[a]) if first else (home != pivot[a])) & (most >= floor - 1e-3))
                 if not len(near):

@@ -3,7 +3,11 @@ from __future__ import annotations
 import math
 import random
 
-from sensorfeed.llm.nearest import top_by_inner_product
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from sensorfeed.llm.nearest import _search, top_by_inner_product
 
 SCHEMA = "vec_id long, embedding array<double>, score string"
 
@@ -23,6 +27,22 @@ def test_ranks_equal_a_comparison_of_all(spark):
     assert set(map(tuple, found.collect())) == expected
 
 
+def test_parts_of_the_index_in_another_order_give_the_same_answer():
+    values = np.arange(1, 41)  # one component, all around one pivot at 0; the longest vector is 40
+    distance = np.sqrt(2.0) * 40 * np.sqrt(1 - values / 40)  # from a pivot that is the longest vector itself
+    order = np.argsort(distance)
+    query = pd.DataFrame({"vec_id": [1000], "home": [1], "floor": [40.0 * 38]})
+
+    def found(places):
+        rows = pa.RecordBatch.from_arrays(
+            [pa.array(np.zeros(len(places), np.int32)), pa.array(distance[places]), pa.array(values[places]),
+             pa.array([np.int64(values[i]).tobytes() for i in places], pa.binary())], ["pivot", "distance", "vec_id", "v"])
+        search = _search(query, np.array([[40.0]]), np.array([[0.0]]), 1600.0, 3)
+        return [b.column(1).to_pylist() for b in search(iter([rows]))]
+
+    assert found(order) == found(np.roll(order, 20)) == [[40, 39, 38]]
+
+
 def test_few_vectors_and_none(spark):
     assert top_by_inner_product(spark.createDataFrame([], SCHEMA), "vec_id % 20 = 0").count() == 0
     two = spark.createDataFrame([(20, [1.0], "x"), (21, [-1.0], "x")], SCHEMA)
