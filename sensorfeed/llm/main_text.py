@@ -31,8 +31,9 @@ _PIECE = re.compile(
     r"|<(?P<close2>/?)(?P<tag2>[a-z][a-z0-9:-]*+)[^>]*+(?:>|\Z)"
     r"|(?P<text>[^<]++|<)", re.IGNORECASE | re.DOTALL)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+# names like has-sidebar and no-sidebar tell what the page looks like, not what the part is
 _OTHER_THAN_CONTENT = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|byline-links|comments?|commentlist|complementary|contentinfo|cookies?|"
+    r"(?<![a-z])(?<!\bhas[-_])(?<!\bno[-_])(?<!\bwith[-_])(?<!\bwithout[-_])(?:ads?|advert\w*|banner|breadcrumbs?|byline-links|comments?|commentlist|complementary|contentinfo|cookies?|"
     r"consent|copyright|disclaimer|disqus\w*|dialog|footer|header|hidden|legal|login|masthead|menu|modal|nav\w*|newsletter|"
     r"notices?|overlay|pagination|popup|promo\w*|recommend\w*|related|replies|reply|respond|search|share|sharing|sidebar|"
     r"signup|skip|social|sponsor\w*|subscribe|tags|toolbar|widget)(?![a-z])", re.IGNORECASE)
@@ -60,7 +61,8 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, with white space made single spaces."""
     found: list[Block] = []
-    parts: list[tuple[str, bool, bool]] = [("", False, False)]  # open parts: tag, not content, in an article
+    # open parts: tag, not content, in an article, not content by its tag or that of a part around it
+    parts: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
     texts: list[str] = []
     linked, in_link, heading, own = 0, False, False, False
 
@@ -103,8 +105,10 @@ def blocks(page: str) -> list[Block]:
                 del parts[len(parts) - 1 - open_tags[::-1].index(tag):]
         else:
             article = parts[-1][2] or tag in ("article", "main") or bool(tag != "body" and _NAMED_AS_CONTENT.search(names))
-            other = other and tag not in ("body", "article", "main")
-            parts.append((tag, parts[-1][1] or other or tag in _NO_CONTENT or (tag == "header" and not article), article))
+            by_tag = parts[-1][3] or tag in _NO_CONTENT or (tag == "header" and not article)
+            # an article within a part that is only named as something else is content, unless it is named so too
+            by_name = parts[-1][1] and other if tag in ("article", "main") else parts[-1][1] or (other and tag != "body")
+            parts.append((tag, by_tag or by_name, article, by_tag))
     finish()
     return found
 

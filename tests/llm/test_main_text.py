@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from sensorfeed.llm.main_text import extract_main_text
+import pytest
+
+from sensorfeed.llm.main_text import blocks, extract_main_text
 
 MENU = '<nav><ul><li><a href="/a">Home</a><li><a href="/b">News &amp; more</a></ul></nav>'
 ARTICLE = ('<h1>A  short\n title</h1><p>First paragraph with <b>bold</b> words &eacute; &lt;b&gt;<p>Second one,<br>with a '
@@ -27,6 +29,19 @@ def test_the_article_is_what_remains(spark):
     assert {r["page_id"]: r["text"] for r in extract_main_text(made).collect()} == dict.fromkeys(PAGES, TEXT)
 
 
+@pytest.mark.parametrize("page", [
+    f"<div class='site-content no-sidebar'><div>{ARTICLE}</div></div>", f"<div class='has-sidebar with_menu'>{ARTICLE}</div>",
+    f"<div class='search share'><article>{ARTICLE}</article></div>", f"<div id=overlay><section><main>{ARTICLE}</main></section></div>"])
+def test_names_around_an_article_do_not_make_it_something_else(page):
+    assert not any(b.boilerplate for b in blocks(page))
+
+
+def test_parts_that_are_named_as_something_else_stay_so():
+    for page in ["<div class=sidebar><p>a b</div>", "<aside><article><p>a b</article></aside>",
+                 "<div id=comments><article class=comment-body>a b</article></div>", "<article><div class='no-ads menu'>a b</div></article>"]:
+        assert all(b.boilerplate for b in blocks(page))
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "<", "<p", "<!-- open", "<script>x", MENU, "<a href='>" * 2000, "<div>" * 3000]
     made = spark.createDataFrame([(t,) for t in odd], "html string")
