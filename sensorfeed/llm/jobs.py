@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorfeed.llm.byte_pairs import decode_ids, encode_text, read_ranks
 from sensorfeed.llm.contamination import benchmark_matches
 from sensorfeed.llm.languages import identify_languages, train_filter
 from sensorfeed.llm.licences import scan_licences
@@ -83,3 +86,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents read like trusted text of their language."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     return judge_quality(documents, _table(spark, folder, "labels")).drop("text")
+
+
+def token_ids(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to, to compare tokenizations without storing them.
+
+    ``rank_file`` defaults to the multilingual byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = _table(spark, folder, "documents").select("doc_id", encode_text(F.col("text"), ranks).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
