@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import base64
 import re
-from array import array
+import sys
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
 from itertools import chain
@@ -57,17 +57,17 @@ class Merger:
                         for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks}
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)])
 
-    def __call__(self, pieces: Sequence[bytes]) -> list[list[int]]:
-        """The token ids of each of ``pieces``."""
+    def __call__(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """The token ids of each of ``pieces``, as 32-bit integers."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         starts = np.cumsum(lengths + 1) - lengths  # one place is left free before each piece and after the last
         tokens = np.full(int(lengths.sum()) + len(pieces) + 1, self._none)
         inside = np.ones(len(tokens), dtype=bool)
         inside[starts - 1] = inside[-1] = False
         tokens[inside] = self._bytes[np.frombuffer(b"".join(pieces), np.uint8)]
-        merged = np.array(self._merge(tokens))
+        merged = np.array(self._merge(tokens), dtype=np.int32)
         left = (merged >= 0) & (merged != self._none)
-        ids, ends = merged[left].tolist(), np.cumsum(left)[starts + lengths - 1].tolist()
+        ids, ends = merged[left].tobytes(), (4 * np.cumsum(left)[starts + lengths - 1]).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _merge(self, tokens: np.ndarray) -> list[int]:
@@ -101,8 +101,11 @@ class Merger:
                 token[start] = lowest
                 token[gone] = wanted[gone] = -1
                 previous = before[start]
-                for place, pair in ((start, lowest * step + token[end]), (previous, token[previous] * step + lowest)):
-                    wanted[place] = rank = rank_of(pair, -1)
+                wanted[start] = right = rank_of(lowest * step + token[end], -1)
+                wanted[previous] = left = rank_of(token[previous] * step + lowest, -1)
+                if right < 0 and left < 0:
+                    continue
+                for place, rank in ((start, right), (previous, left)):
                     if rank >= 0:
                         if rank in buckets:
                             heappush(buckets[rank], place)
@@ -129,33 +132,32 @@ class Encoder:
         self._ranks = ranks
         self._split = regex.compile(split).findall
         self._merge = Merger(ranks)
-        self._known: dict[str, Sequence[int]] = {}
+        self._known = {"": b""}
         self._size = 0
 
     def _learn(self, words: set[str]) -> None:
         """Add the ids of ``words`` to those that are known."""
         known = self._known
-        pieces = {word: self._split(word) for word in words}
+        pieces = {word: [word] if word[1:].isalpha() and word[0] == " " else self._split(word) for word in words}
         new = {piece: piece.encode() for piece in set(chain.from_iterable(pieces.values())) - known.keys()}
-        whole = {piece: (self._ranks[data],) for piece, data in new.items() if data in self._ranks}
+        whole = {piece: self._ranks[data].to_bytes(4, sys.byteorder) for piece, data in new.items() if data in self._ranks}
         known.update(whole)
         rest = [piece for piece in new if piece not in whole]
         if rest:
             known.update(zip(rest, self._merge([new[piece] for piece in rest]), strict=True))
         for word, parts in pieces.items():
             if len(parts) > 1:
-                known[word] = tuple(chain.from_iterable(map(known.__getitem__, parts)))
+                known[word] = b"".join(map(known.__getitem__, parts))
         self._size += sum(map(len, words.union(new)))
 
-    def __call__(self, texts: Sequence[str]) -> list[array]:
+    def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         if self._size > REMEMBERED:
-            self._known, self._size = {"": ()}, 0
+            self._known, self._size = {"": b""}, 0
         cut = [self._cut(text) for text in texts]
-        self._learn(set(chain.from_iterable(cut)) - self._known.keys() - {""})
-        self._known[""] = ()
+        self._learn(set(chain.from_iterable(cut)) - self._known.keys())
         ids = self._known.__getitem__
-        return [array("i", chain.from_iterable(map(ids, words))) for words in cut]
+        return [np.frombuffer(b"".join(map(ids, words)), np.int32) for words in cut]
 
 
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
@@ -184,9 +186,10 @@ def encode_text(text: Column, ranks: dict[bytes, int], split: str = SPLIT) -> Co
             made.append(Encoder(ranks, split))
         rows = [ids for block in _blocks(texts) for ids in made[0](block)]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
-    return encode(text)
+    # so that Spark keeps the ids where they are used more than once, and does not encode again for each use
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -200,7 +203,8 @@ def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
             for token, rank in ranks.items():
                 tokens[rank] = token
             made.append(tokens)
-        token = made[0].__getitem__
-        return pa.array([b"".join(map(token, row.values.to_pylist())) if row.is_valid else b"" for row in rows], pa.binary())
+        token, ids = made[0].__getitem__, rows.flatten().to_numpy()
+        ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+        return pa.array([b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decode(ids)
