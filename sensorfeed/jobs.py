@@ -26,9 +26,10 @@ from sensorfeed.operators import stations as st
 from sensorfeed.operators import topic_stats as ts
 from sensorfeed.plans import pipelines as pl
 from sensorfeed.sources import topic as topic_io
-from sensorfeed.sources.readings_table import ReadingsTable, VersionedTable, write_day_partitions
+from sensorfeed.sources.readings_table import DayVersions, ReadingsTable, VersionedTable, write_day_partitions
 from sensorfeed.sources.tables import LandedTables
 from sensorfeed.streaming import stateful
+from sensorfeed.streaming.micro_batches import BatchCounts
 from sensorfeed.workspace import new_run_dir, written
 
 
@@ -418,10 +419,13 @@ def append_readings(spark, folder):
 
 
 def topic_to_table(spark, folder):
-    """Stream the landed topic into a new readings table and read the table back."""
-    table = ReadingsTable(spark, new_run_dir(spark, "readings"), name="readings_from_topic")
-    q = pl.topic_to_table(_t(spark, folder).topic_stream(), table, new_run_dir(spark, "checkpoint"))
-    q.awaitTermination()
+    """Stream the landed topic into a new readings table and read the table back.
+
+    The number of messages of each micro-batch lies beside the table, in ``<its location>-batches``.
+    """
+    table = ReadingsTable(spark, new_run_dir(spark, "readings"), name="readings_from_topic", by_batch=True)
+    counts = BatchCounts(spark, f"{table.location}-batches")
+    counts.finish(pl.topic_to_table(_t(spark, folder).topic_stream(), table, new_run_dir(spark, "checkpoint"), counts=counts))
     return table.scan()
 
 
@@ -444,7 +448,7 @@ def rainfall_topic_to_table(spark, folder):
     out = new_run_dir(spark, "rainfall")
     pl.rainfall_topic_to_table(_t(spark, folder).topic_stream(), out, new_run_dir(spark, "checkpoint")).awaitTermination()
     return spark.read.schema("partition INT, offset BIGINT, station_id STRING, rainfall_mm DOUBLE, "
-                             "timestamp TIMESTAMP").parquet(out)
+                             "timestamp TIMESTAMP").parquet(out).drop("batch_id")
 
 
 def stream_station_hourly_stats(spark, folder):
@@ -461,10 +465,9 @@ def stream_current_conditions(spark, folder):
 
 
 def stream_dedupe_readings(spark, folder):
-    out = new_run_dir(spark, "readings-once")
-    stateful.run_dedupe_readings(_t(spark, folder).topic_stream(), out,
-                                 new_run_dir(spark, "checkpoint")).awaitTermination()
-    return spark.read.schema(stateful.DEDUPE_SCHEMA).parquet(out).drop("day", "broker_ts")
+    days = DayVersions(spark, new_run_dir(spark, "readings-once"), stateful.DEDUPE_SCHEMA)
+    stateful.run_dedupe_readings(_t(spark, folder).topic_stream(), days, new_run_dir(spark, "checkpoint")).awaitTermination()
+    return days.current().drop("day", "broker_ts")
 
 
 def stream_watermarked_hourly_stats(spark, folder):

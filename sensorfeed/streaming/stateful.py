@@ -18,10 +18,9 @@ from sensorfeed.functions.keys import station_key
 from sensorfeed.functions.rows import keep_where
 from sensorfeed.functions.timeparts import utc_date, utc_hour
 from sensorfeed.operators import messages as msg
-from sensorfeed.sources.readings_table import VersionedTable
+from sensorfeed.sources.readings_table import DayVersions, VersionedTable
 from sensorfeed.streaming.micro_batches import write_micro_batches
 from sensorfeed.streaming.positions import SeenPositions
-from sensorfeed.workspace import folder_exists
 
 CURRENT_SCHEMA = (
     "station STRING, timestamp TIMESTAMP, temperature DOUBLE, name STRING, latitude DOUBLE, "
@@ -109,31 +108,27 @@ def run_current_conditions(stream: DataFrame, table: VersionedTable, checkpoint:
                                available_now=available_now)
 
 
-def dedupe_writer(folder: str):
+def dedupe_writer(days: DayVersions):
     """foreachBatch writer storing each reading (station id, reading time) once: its first message in broker order.
 
-    The table is partitioned by the reading's UTC day.  A batch rewrites the days it
-    touches, so an earlier message takes the place of a stored later one in whatever
-    order they arrive, and running a batch again changes nothing.
+    A batch publishes a new version of the days it has readings of, so an earlier message takes the
+    place of a stored later one in whatever order they arrive, and running a batch again changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         new = keyed_readings(batch).withColumn("day", utc_date(F.col("timestamp")))
-        rows = new.select("station_id", "timestamp", *DEDUPE_VALUES, "day")
-        if folder_exists(spark, folder):
-            stored = spark.read.schema(DEDUPE_SCHEMA).parquet(folder)
-            rows = rows.unionByName(stored.join(new.select("day").distinct(), "day", "left_semi"))
+        new = new.select("station_id", "timestamp", *DEDUPE_VALUES, "day")
+        stored = days.current(before=batch_id).join(new.select("day").distinct(), "day", "left_semi")
         order = F.struct(F.unix_micros("broker_ts"), F.col("partition"), F.col("offset"))
-        best = rows.groupBy("station_id", "timestamp", "day").agg(F.min_by(F.struct(*DEDUPE_VALUES), order).alias("r"))
-        (best.select("station_id", "timestamp", "r.*", "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder))
+        best = new.unionByName(stored).groupBy("station_id", "timestamp", "day").agg(
+            F.min_by(F.struct(*DEDUPE_VALUES), order).alias("r"))
+        days.publish(best.select("station_id", "timestamp", "r.*", "day"), batch_id)
 
     return write
 
 
-def run_dedupe_readings(stream: DataFrame, folder: str, checkpoint: str,
+def run_dedupe_readings(stream: DataFrame, days: DayVersions, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    return write_micro_batches(stream, dedupe_writer(folder), checkpoint,
+    return write_micro_batches(stream, dedupe_writer(days), checkpoint,
                                available_now=available_now)
 
 

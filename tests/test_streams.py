@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from sensorfeed import schemas
+from sensorfeed import jobs, schemas
 from sensorfeed.plans import pipelines as pl
 from sensorfeed.sources import http
-from sensorfeed.sources.readings_table import ReadingsTable
+from sensorfeed.sources.readings_table import DayVersions, ReadingsTable
+from sensorfeed.streaming import stateful
+from sensorfeed.streaming.micro_batches import BatchCounts
 from sensorfeed.streaming.positions import SeenPositions
 from tests.conftest import scale_dir
 
@@ -22,23 +26,97 @@ def _landed_topic(spark):
 def test_topic_to_table_restart_adds_nothing(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     src = os.path.join(work, "topic")
-    _landed_topic(spark).write.parquet(src)
-    table = ReadingsTable(spark, os.path.join(work, "table"), name="readings_stream_test")
-    ckpt = os.path.join(work, "ckpt")
-    counts = []
+    _landed_topic(spark).repartition(3).write.parquet(src)
+    table = ReadingsTable(spark, os.path.join(work, "table"), name="readings_stream_test", by_batch=True)
+    counts = BatchCounts(spark, os.path.join(work, "counts"))
 
     def run():
-        stream = spark.readStream.schema(schemas.TOPIC_SCHEMA).parquet(src)
-        pl.topic_to_table(stream, table, ckpt, batch_counts=counts).awaitTermination()
+        stream = spark.readStream.schema(schemas.TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        counts.finish(pl.topic_to_table(stream, table, os.path.join(work, "ckpt"), counts=counts))
 
     run()
     first = table.scan().count()
-    distinct = _landed_topic(spark).where(F.col("topic") == "air_temperature").dropDuplicates(
-        ["partition", "offset"]).count()
-    assert first == distinct
+    air = _landed_topic(spark).where(F.col("topic") == "air_temperature")
+    assert first == air.dropDuplicates(["partition", "offset"]).count() == spark.table("readings_stream_test").count()
     run()
     assert table.scan().count() == first
     assert table.scan().select("id").distinct().count() == first
+    listed = {r["batch_id"]: r["rows"] for r in counts.table().collect()}
+    assert sorted(listed) == [0, 1, 2] and sum(listed.values()) == air.count()
+
+
+def test_the_job_counts_the_messages_of_each_batch(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(jobs, "BatchCounts", lambda *a: made.append(BatchCounts(*a)) or made[-1])
+    stored = jobs.topic_to_table(spark, scale_dir("sf0.001"))
+    air = _landed_topic(spark).where(F.col("topic") == "air_temperature")
+    assert [(r["batch_id"], r["rows"]) for r in made[0].table().collect()] == [(0, air.count())]
+    assert stored.where("station_id is null and timestamp is null").count() > 0  # bad messages are stored and counted
+
+
+class Crash(Exception):
+    pass
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_a_batch_that_breaks_off_between_its_writes_loses_and_repeats_nothing(spark, monkeypatch, writes):
+    """The second of three batches stops before its n-th write, then runs again, as after a restart."""
+    work = tempfile.mkdtemp(prefix="crash-test-")
+    topic = _landed_topic(spark).where(F.col("topic") == "air_temperature")
+    parts = [topic.where(F.col("offset") % 3 != i) for i in range(3)]  # each message is in two batches
+    table = ReadingsTable(spark, os.path.join(work, "table"), name="readings_crash_test", by_batch=True).ensure()
+    days = DayVersions(spark, os.path.join(work, "days"), stateful.DEDUPE_SCHEMA)
+
+    def run(i):
+        """New objects each time, as in a new process."""
+        pl.load_batch(table, SeenPositions(spark, os.path.join(work, "positions")))(parts[i], i)
+        stateful.dedupe_writer(days)(parts[i], i)
+
+    run(0)
+    before = days.current().count()
+    write, left = DataFrameWriter.parquet, [writes]
+
+    def failing(self, *args, **kwargs):
+        left[0] -= 1
+        if left[0] == 0:
+            raise Crash
+        return write(self, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", failing)
+        with pytest.raises(Crash):
+            run(1)
+    assert days.current().count() == before
+    run(1)
+    run(1)
+    run(2)
+    distinct = topic.dropDuplicates(["partition", "offset"]).count()
+    assert table.scan().count() == distinct == spark.table("readings_crash_test").count()
+    once = jobs.drop_resent_messages(spark, scale_dir("sf0.001"))
+    assert sorted(map(str, days.current().select(*once.columns).collect())) == sorted(map(str, once.collect()))
+
+
+def test_taken_positions_are_kept_as_ranges(spark):
+    """Their number follows the gaps, not the messages, and offsets beyond a stretch are joined."""
+    seen = SeenPositions(spark, os.path.join(tempfile.mkdtemp(prefix="ranges-test-"), "positions"))
+
+    def batch(*offsets):
+        rows = spark.createDataFrame([(o,) for o in offsets], "offset long")
+        return rows.select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset", F.lit(b"x").alias("value"))
+
+    def ranges(batch_id):
+        return sorted((r["first"], r["last"]) for r in seen.taken(batch_id).collect())
+
+    edge = 1 << 16
+    assert seen.taken(0) is None
+    assert seen.fresh(batch(*range(edge - 5, edge + 5), 3, 3), 0).count() == 11
+    assert ranges(1) == [(3, 3), (edge - 5, edge + 4)]
+    again = batch(*range(edge, edge + 9), 2, 3)
+    for _ in range(2):
+        assert sorted(r["offset"] for r in seen.fresh(again, 4).collect()) == [2, *range(edge + 5, edge + 9)]
+    assert ranges(5) == [(2, 3), (edge - 5, edge + 8)]
+    assert seen.fresh(batch(4, edge), 5).count() == 1
+    assert ranges(6) == [(2, 4), (edge - 5, edge + 8)]
 
 
 def test_replay_safe_batch_overwrites_itself(spark):
