@@ -8,12 +8,10 @@ to null), so duplicate station entries never multiply rows and stations of
 other snapshots never apply.
 
 Everything here works inside one row: the body is parsed once into variants,
-the lookup and the carry-over of the last matched station run as array
-functions over that row's arrays, and the result is exploded with ``inline``.
-No step shuffles, so the plan is a single narrow stage that works the same on
-a table and on a stream.  A snapshot is bounded by one HTTP response, so the
-per-row work (readings x stations) stays small however many snapshots there
-are.
+readings are joined to the stations of their own row, and the result is exploded
+with ``inline``.  Only the ids leave the JVM for that join, which handles a batch of
+snapshots at once and grows with readings plus stations.  No step shuffles, so
+the plan is a single narrow stage that works the same on a table and on a stream.
 
 The all-or-nothing rule: a snapshot yields no rows when any key the shaping
 needs is missing (an explicit JSON null is present, except for ``location``),
@@ -22,6 +20,8 @@ or when its first reading has no station; see :func:`shape_snapshots`.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +103,45 @@ def parse_snapshot_documents(responses: DataFrame) -> DataFrame:
     )
 
 
+def _match_key(station_id: Column) -> Column:
+    """The id as text that also tells a null id, which equals other null ids, from an empty one."""
+    return F.coalesce(F.concat(F.lit("="), station_id), F.lit(""))
+
+
+def _first_matches():
+    """A join of two list columns within each row, for a whole Arrow batch at once.
+
+    Takes the keys of a snapshot's stations and of its readings.  Gives per reading ``m``, the position of the first station
+    with an equal key (from 1; 0 when none), and ``carry``, that of the last reading up to it that has one.  Both sides are
+    sorted by snapshot and key, so the work grows with readings plus stations.
+    """
+    @F.arrow_udf("m array<int>, carry array<int>")
+    def join(stations: pa.Array, readings: pa.Array) -> pa.Array:
+        known, asked = stations.flatten(), readings.flatten()
+        sizes = [side.value_lengths().fill_null(0).to_numpy(zero_copy_only=False) for side in (stations, readings)]
+        rows = [np.repeat(np.arange(len(n)), n) for n in sizes]
+        begins = [np.cumsum(n) - n for n in sizes]
+        codes = pa.concat_arrays([known, asked]).dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64)
+        keys = np.concatenate(rows) * (len(codes) + 1) + codes
+        usable = np.flatnonzero(codes[:len(known)] >= 0)
+        first_keys, first = np.unique(keys[usable], return_index=True)
+        station = usable[first]
+        wanted = keys[len(known):]
+        at = np.searchsorted(first_keys, wanted)
+        found = at < len(first_keys)
+        found[found] = first_keys[at[found]] == wanted[found]
+        m = np.zeros(len(asked), dtype=np.int32)
+        m[found] = station[at[found]] - begins[0][rows[1][found]] + 1
+        # the last match so far is a running maximum of places; one that lies before the snapshot's first reading is none
+        last = np.maximum.accumulate(np.where(found, np.arange(len(asked)), -1)) if len(asked) else np.zeros(0, dtype=int)
+        carry = np.where(last >= begins[1][rows[1]], m[last], 0).astype(np.int32)
+        ends = pa.array(np.append(0, np.cumsum(sizes[1])).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (m, carry)]
+        return pa.StructArray.from_arrays(lists, ["m", "carry"])
+
+    return join
+
+
 def shape_snapshots(responses: DataFrame) -> DataFrame:
     """Per snapshot: typed station and reading arrays, match positions, validity flags.
 
@@ -121,39 +160,18 @@ def shape_snapshots(responses: DataFrame) -> DataFrame:
     d = d.withColumn("st", F.transform("stations", _station)).withColumn(
         "rd0", F.transform("readings", _reading)
     )
-    ids = F.transform("st", lambda s: s["id"])
-    d = (
-        d.withColumn("_ids", ids)
-        .withColumn("_null_id_pos",
-                    F.array_position(F.transform("st", lambda s: s["has_id"] & s["id"].isNull()), True))
-        .withColumn("_no_id_pos", F.array_position(F.transform("st", lambda s: ~s["has_id"]), True))
-    )
-
-    def match(r: Column) -> Column:
-        m = F.when(r["station_id"].isNull(), F.col("_null_id_pos")).otherwise(
-            F.array_position(F.col("_ids"), r["station_id"])
-        )
-        return r.withField("m", F.coalesce(m.cast("int"), F.lit(0)))
-
-    d = d.withColumn("rd", F.transform("rd0", match)).drop("rd0")
-    init = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("out"))
-    carry = F.aggregate(
-        "rd",
-        init,
-        lambda acc, r: F.struct(
-            F.when(r["m"] > 0, r["m"]).otherwise(acc["last"]).alias("last"),
-            F.array_append(acc["out"], F.when(r["m"] > 0, r["m"]).otherwise(acc["last"])).alias("out"),
-        ),
-        lambda acc: acc["out"],
-    )
+    d = d.withColumn("_no_id_pos", F.array_position(F.transform("st", lambda s: ~s["has_id"]), True))
+    station_keys = F.transform("st", lambda s: F.when(s["has_id"], _match_key(s["id"])))
+    reading_keys = F.transform("rd0", lambda r: _match_key(r["station_id"]))
+    d = d.withColumn("_join", _first_matches()(station_keys, reading_keys))
+    d = d.withColumn("rd", F.zip_with("rd0", "_join.m", lambda r, m: r.withField("m", m))).withColumn("carry", F.col("_join.carry"))
     k = F.col("_no_id_pos")
     scan_error = (k > 0) & F.exists("rd", lambda r: (r["m"] == 0) | (r["m"] > k))
     incomplete_match = F.exists(
         "rd", lambda r: (r["m"] > 0) & ~F.get(F.col("st"), r["m"] - 1)["complete"]
     )
     d = (
-        d.withColumn("carry", carry)
-        .withColumn("request_failed", F.col("status").isNull())
+        d.withColumn("request_failed", F.col("status").isNull())
         .withColumn("status_bad", F.coalesce(F.col("status") != 200, F.lit(False)))
         .withColumn("not_json", ~F.coalesce(F.col("is_object"), F.lit(False)))
         .withColumn("no_stations", F.col("stations").isNull())
@@ -164,7 +182,7 @@ def shape_snapshots(responses: DataFrame) -> DataFrame:
                     F.coalesce(F.exists("rd", lambda r: ~r["has_id"] | ~r["has_value"]), F.lit(False)))
         .withColumn("bad_station", F.coalesce(scan_error | incomplete_match, F.lit(False)))
         .withColumn("first_unmatched", F.coalesce(F.get(F.col("rd"), 0)["m"] == 0, F.lit(True)))
-        .drop("_ids", "_null_id_pos", "_no_id_pos")
+        .drop("rd0", "_join", "_no_id_pos")
     )
     structural = (
         F.col("request_failed") | F.col("status_bad") | F.col("not_json") | F.col("no_stations")
