@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGRAL_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_FLOAT_KINDS = ["DOUBLE", "FLOAT"]
+# The first three letters tell numbers from other kinds; decimals go on with their precision.
+_NUMBER_KINDS = ["BIG", "INT", "SMA", "TIN", "DOU", "FLO", "DEC"]
 
 
 def field(v: Column, path: str) -> Column:
@@ -36,8 +36,7 @@ def kind(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
-    k = kind(v)
-    return k.isin(*_INTEGRAL_KINDS, *_FLOAT_KINDS) | k.startswith("DECIMAL")
+    return F.substring(kind(v), 1, 3).isin(*_NUMBER_KINDS)
 
 
 # Strings JSON writers use for non-finite doubles, and the values they stand for.

@@ -49,11 +49,23 @@ def successful_responses(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status") == 200)
 
 
+def _fields(values: Column, **paths: str) -> Column:
+    """Each variant of a list as a struct of its fields, so that what is made of a field takes it out once."""
+    return F.transform(values, lambda v: F.struct(*[jv.field(v, path).alias(name) for name, path in paths.items()]))
+
+
+def station_list(listed: Column) -> Column:
+    """Typed structs of a snapshot's listed stations."""
+    return F.transform(_fields(listed, id="$.id", name="$.name", latitude="$.location.latitude", longitude="$.location.longitude"),
+                       _station)
+
+
+def _readings(listed: Column) -> Column:
+    return F.transform(_fields(listed, id="$.station_id", value="$.value"), _reading)
+
+
 def _station(s: Column) -> Column:
-    idv = jv.field(s, "$.id")
-    namev = jv.field(s, "$.name")
-    latv = jv.field(s, "$.location.latitude")
-    lonv = jv.field(s, "$.location.longitude")
+    idv, namev, latv, lonv = s["id"], s["name"], s["latitude"], s["longitude"]
     return F.struct(
         idv.isNotNull().alias("has_id"),
         jv.as_text(idv).alias("id"),
@@ -66,8 +78,7 @@ def _station(s: Column) -> Column:
 
 
 def _reading(r: Column) -> Column:
-    idv = jv.field(r, "$.station_id")
-    valv = jv.field(r, "$.value")
+    idv, valv = r["id"], r["value"]
     return F.struct(
         idv.isNotNull().alias("has_id"),
         valv.isNotNull().alias("has_value"),
@@ -157,8 +168,15 @@ def shape_snapshots(responses: DataFrame) -> DataFrame:
       first-reading one) and ``valid`` (all rules).
     """
     d = parse_snapshot_documents(responses)
-    d = d.withColumn("st", F.transform("stations", _station)).withColumn(
-        "rd0", F.transform("readings", _reading)
+    # before the join, so that the parsed lists need not pass through it
+    d = (
+        d.withColumn("no_stations", F.col("stations").isNull())
+        .withColumn("no_items", F.coalesce(F.size("items") == 0, F.lit(True)))
+        .withColumn("no_readings", F.coalesce(F.size("readings") == 0, F.lit(True)))
+        .withColumn("no_timestamp", F.col("item_ts").isNull())
+    )
+    d = d.withColumn("st", station_list(F.col("stations"))).withColumn(
+        "rd0", _readings(F.col("readings"))
     )
     d = d.withColumn("_no_id_pos", F.array_position(F.transform("st", lambda s: ~s["has_id"]), True))
     station_keys = F.transform("st", lambda s: F.when(s["has_id"], _match_key(s["id"])))
@@ -174,10 +192,6 @@ def shape_snapshots(responses: DataFrame) -> DataFrame:
         d.withColumn("request_failed", F.col("status").isNull())
         .withColumn("status_bad", F.coalesce(F.col("status") != 200, F.lit(False)))
         .withColumn("not_json", ~F.coalesce(F.col("is_object"), F.lit(False)))
-        .withColumn("no_stations", F.col("stations").isNull())
-        .withColumn("no_items", F.coalesce(F.size("items") == 0, F.lit(True)))
-        .withColumn("no_readings", F.coalesce(F.size("readings") == 0, F.lit(True)))
-        .withColumn("no_timestamp", F.col("item_ts").isNull())
         .withColumn("bad_reading",
                     F.coalesce(F.exists("rd", lambda r: ~r["has_id"] | ~r["has_value"]), F.lit(False)))
         .withColumn("bad_station", F.coalesce(scan_error | incomplete_match, F.lit(False)))
@@ -416,7 +430,7 @@ def snapshot_rejections(responses: DataFrame) -> DataFrame:
 def duplicate_station_entries(responses: DataFrame) -> DataFrame:
     """Station entries that repeat an earlier entry's id in the same snapshot."""
     d = parse_snapshot_documents(successful_responses(responses)).withColumn(
-        "st", F.transform("stations", _station)
+        "st", station_list(F.col("stations"))
     )
     ids = F.transform("st", lambda s: s["id"])
 
@@ -440,7 +454,7 @@ def duplicate_station_entries(responses: DataFrame) -> DataFrame:
 def unknown_station_readings(responses: DataFrame) -> DataFrame:
     """Readings with no exactly equal station id in their snapshot, and whether one matches loosely."""
     d = parse_snapshot_documents(successful_responses(responses)).withColumn(
-        "st", F.transform("stations", _station)
+        "st", station_list(F.col("stations"))
     )
 
     def reading(r: Column, i: Column) -> Column:
