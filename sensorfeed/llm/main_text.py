@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 EXAMPLES = Path(__file__).with_name("block_examples.csv")
 
-# comments, elements whose content is no text, tags, and text; a lone < is text
+_RAW = r"script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|textarea|select|title"
+# comments, elements whose content is no text (nothing follows a self-closed one), tags, and text; a lone < is text
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|textarea|select|title)\b"
-    r".*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?:{_RAW})\b(?:[^>\"'/]|/(?!>)|\"[^\"]*+\"|'[^']*+')*+/>"
+    rf"|<(?P<raw>{_RAW})\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*+>"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(?P<close2>/?)(?P<tag2>[a-z][a-z0-9:-]*+)[^>]*+(?:>|\Z)"
@@ -44,7 +45,9 @@ _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i
               "strike strong sub sup time tt u var wbr".split())
 _PARTS = set("article aside blockquote body button dialog div dl fieldset figure footer form header main menu nav ol section "
              "table td ul".split())
-_NO_CONTENT = set("aside button dialog fieldset footer form menu nav".split())
+_NO_CONTENT = set("aside button dialog fieldset footer menu nav".split())
+#: A form around more than this share of a page's own words is the page's frame, not a form to fill in.
+_FRAME = 0.5
 _HEADINGS = {f"h{i}" for i in range(1, 7)}
 
 
@@ -58,11 +61,32 @@ class Block:
     article: bool
 
 
+def _closed_parts(pieces: list[re.Match[str]]) -> set[int]:
+    """The numbers of the tags that open a part other than content which is closed again."""
+    open_ones: dict[str, list[int]] = {}
+    closed = set()
+    for number, piece in enumerate(pieces):
+        tag = (piece["tag"] or piece["tag2"] or "").lower()
+        if tag in _NO_CONTENT or tag == "form":
+            if not (piece["close"] or piece["close2"]):
+                open_ones.setdefault(tag, []).append(number)
+            elif open_ones.get(tag):
+                closed.add(open_ones[tag].pop())
+    return closed
+
+
 def blocks(page: str) -> list[Block]:
-    """The non-empty blocks of a page in order, with white space made single spaces."""
+    """The non-empty blocks of a page in order, with white space made single spaces.
+
+    A menu, footer or the like that is never closed says nothing about what follows it, and a form around most of the
+    page's words is no form; their blocks are judged by their own looks.
+    """
     found: list[Block] = []
-    # open parts: tag, not content, in an article, not content by its tag or that of a part around it
-    parts: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    in_form: list[bool] = []
+    pieces = list(_PIECE.finditer(page))
+    closed = _closed_parts(pieces)
+    # open parts: tag, not content, in an article, not content by its tag or that of a part around it, in a form
+    parts: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
     texts: list[str] = []
     linked, in_link, heading, own = 0, False, False, False
 
@@ -73,10 +97,11 @@ def blocks(page: str) -> list[Block]:
             if words:
                 found.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), heading,
                                    parts[-1][1] or own, parts[-1][2]))
+                in_form.append(parts[-1][4])
             texts.clear()
         linked = 0
 
-    for piece in _PIECE.finditer(page):
+    for number, piece in enumerate(pieces):
         if (text := piece["text"]) is not None:
             text = html.unescape(text) if "&" in text else text
             texts.append(text)
@@ -105,18 +130,24 @@ def blocks(page: str) -> list[Block]:
                 del parts[len(parts) - 1 - open_tags[::-1].index(tag):]
         else:
             article = parts[-1][2] or tag in ("article", "main") or bool(tag != "body" and _NAMED_AS_CONTENT.search(names))
-            by_tag = parts[-1][3] or tag in _NO_CONTENT or (tag == "header" and not article)
+            by_tag = parts[-1][3] or (tag in _NO_CONTENT and number in closed) or (tag == "header" and not article)
             # an article within a part that is only named as something else is content, unless it is named so too
             by_name = parts[-1][1] and other if tag in ("article", "main") else parts[-1][1] or (other and tag != "body")
-            parts.append((tag, by_tag or by_name, article, by_tag))
+            parts.append((tag, by_tag or by_name, article, by_tag, parts[-1][4] or (tag == "form" and number in closed)))
     finish()
-    return found
+    own_words = [0 if b.boilerplate else b.words for b in found]
+    if sum(n for n, form in zip(own_words, in_form, strict=True) if form) > _FRAME * sum(own_words):
+        return found
+    return [replace(b, boilerplate=True) if form else b for b, form in zip(found, in_form, strict=True)]
 
 
 def _features(page: list[Block]) -> np.ndarray:
+    """One row for each block; on a page without an article, ``article`` is half true for all of them."""
     size = np.array([(b.words, b.links) for b in page], dtype=float).reshape(-1, 2)
     edge = np.zeros((1, 2))
     rest = np.array([(b.heading, b.boilerplate, b.article) for b in page], dtype=float).reshape(-1, 3)
+    if not any(b.article and not b.boilerplate for b in page):
+        rest[:, 2] = 0.5
     return np.hstack([size, np.vstack([edge, size[:-1]]), np.vstack([size[1:], edge]), rest])
 
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorfeed.llm.main_text import blocks, extract_main_text
+from sensorfeed.llm.main_text import _features, blocks, extract_main_text, trained_tree
 
 MENU = '<nav><ul><li><a href="/a">Home</a><li><a href="/b">News &amp; more</a></ul></nav>'
 ARTICLE = ('<h1>A  short\n title</h1><p>First paragraph with <b>bold</b> words &eacute; &lt;b&gt;<p>Second one,<br>with a '
@@ -29,6 +29,32 @@ def test_the_article_is_what_remains(spark):
     assert {r["page_id"]: r["text"] for r in extract_main_text(made).collect()} == dict.fromkeys(PAGES, TEXT)
 
 
+def kept(page):
+    found = blocks(page)
+    return "\n".join(b.text for b, main in zip(found, trained_tree().predict(_features(found)), strict=True) if main)
+
+
+SHORT = "<h1>A plain page</h1>" + "".join(f"<div>Paragraph {i} has only a few words.</div>" for i in range(6)) + "<p>Bye.</p>"
+SHORT_TEXT = "\n".join(["A plain page", *[f"Paragraph {i} has only a few words." for i in range(6)], "Bye."])
+LINKS = '<div><a href="/a">Home</a> <a href="/b">News</a> <a href="/c">About us</a></div>'
+
+
+@pytest.mark.parametrize("page", [
+    f"<body>{LINKS}<div>{SHORT}</div><footer>All rights reserved by nobody.</footer></body>",
+    f"<div>{SHORT}</div>{LINKS}", SHORT,
+    f"<body><form action='/page.aspx'>{MENU}<div>{SHORT}</div><input type=submit></form></body>",
+    f"<svg width='1' title='a > b'/><div>{SHORT}<svg/></div><svg><text>drawn</text></svg>",
+    f"<nav>{LINKS}<div>{SHORT}</div>", f"<div><nav>{LINKS}</div><article>{SHORT}</article>", f"<nav>{LINKS}<article>{SHORT}</article>",
+    f"<article>{SHORT}<form><label>Your name</label><p>Write to us about this page.</p></form></article>"])
+def test_pages_without_an_article_or_with_unclosed_parts(page):
+    assert kept(page) == SHORT_TEXT
+
+
+def test_a_list_of_links_inside_an_article_is_part_of_it():
+    page = f"{MENU}<article><p>See also these pages of ours:</p><ul><li><a href=x>One page</a><li><a href=y>Another page</a></ul></article>"
+    assert kept(page) == "See also these pages of ours:\nOne page\nAnother page"
+
+
 @pytest.mark.parametrize("page", [
     f"<div class='site-content no-sidebar'><div>{ARTICLE}</div></div>", f"<div class='has-sidebar with_menu'>{ARTICLE}</div>",
     f"<div class='search share'><article>{ARTICLE}</article></div>", f"<div id=overlay><section><main>{ARTICLE}</main></section></div>"])
