@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from sensorfeed.llm import contamination
 from sensorfeed.llm.contamination import benchmark_matches
 from tests.llm.made_texts import sentence, words
 
@@ -39,3 +42,42 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
     assert benchmark_matches(docs, items).count() == 0
     assert benchmark_matches(items.withColumnRenamed("item_id", "doc_id"), items.limit(0)).count() == 0
+
+
+def best_similarities(items, text, size=5):
+    """{item: best unweighted similarity} over every window of each item's size, for items without common shingles."""
+    def cut(w):
+        return [tuple(w[i:i + size]) for i in range(len(w) - size + 1)]
+
+    own, out = cut(words(text)), {}
+    for item, known in items.items():
+        if len(words(known)) < size:
+            w, k = words(text), words(known)
+            out[item] = float(any(w[i:i + len(k)] == k for i in range(len(w) - len(k) + 1)) and bool(k))
+            continue
+        known = cut(words(known))
+        windows = [set(own[i:i + len(known)]) for i in range(max(1, len(own) - len(known) + 1))]
+        out[item] = max(len(w & set(known)) / len(w | set(known)) for w in windows)
+    return out
+
+
+@pytest.mark.parametrize("group", [5000, 7])
+def test_repeated_and_short_items_equal_a_look_at_every_window(spark, monkeypatch, group):
+    """Items are listed twice, and half of them in a slightly different wording too."""
+    monkeypatch.setattr(contamination, "ITEM_GROUP", group)
+    rng = random.Random(group)
+    texts = [sentence(rng, n) for n in [60] * 12 + [15, 30, 1, 2, 3, 4]]
+    items = {10 * i: text for i, text in enumerate(texts)}
+    listed = [*items.items(), *((i + 1, text) for i, text in items.items()), (None, texts[0]), (5, " ")]
+    docs = {}
+    for d in range(120):
+        w = rng.choice(texts).split()
+        if len(w) > 20 and d % 4:
+            w[rng.randrange(len(w))] = "changed"
+        docs[d] = " ".join([sentence(rng, rng.randrange(1, 40)), *w, sentence(rng, rng.randrange(1, 40))])
+    found = benchmark_matches(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                              spark.createDataFrame(listed, "item_id long, text string")).collect()
+    expected = {(d, i) for d, text in docs.items() for i, s in best_similarities(items, text).items() if s >= 0.8 - 1e-9}
+    assert {(r["doc_id"], r["item_id"]) for r in found if r["item_id"] is not None and r["item_id"] % 10 == 0} == expected
+    assert {(r["doc_id"], r["item_id"] - 1) for r in found if r["item_id"] is not None and r["item_id"] % 10 == 1} == expected
+    assert {r["doc_id"] for r in found if r["item_id"] is None} == {d for d, i in expected if i == 0}
