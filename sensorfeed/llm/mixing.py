@@ -5,9 +5,10 @@ its j-th block between the times (j - 1) / w, its release, and j / w, its deadli
 Giving each time slot to the released block with the earliest deadline keeps every
 source within one block of its weight, at any point of the mixture.
 
-Weights are whole numbers of slots out of a fixed period, so the schedule repeats.
-One period is worked out once; after that a block's slot is plain arithmetic on
-its number, however many blocks there are.
+Weights are whole numbers of slots out of a period of a million, so the schedule repeats.
+As much of one period as there are blocks for is worked out once; after that a block's slot
+is plain arithmetic on its number, however many blocks there are.  Rounding the weights moves
+a source by less than one block in a million.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000
+PERIOD = 1_000_000
 #: Documents are numbered within groups of about this many, so no task has to number a whole source.
 NUMBERED_TOGETHER = 20_000
 
@@ -43,9 +45,14 @@ def slot_shares(weights: Mapping[str, float], period: int) -> dict[str, int]:
     return shares
 
 
-def fair_period(shares: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """(source, j, slot) for every slot of one period, earliest deadline first among the released blocks."""
+def fair_period(shares: Mapping[str, int], blocks: Mapping[str, int] | None = None) -> list[tuple[str, int, int]]:
+    """(source, j, slot) for the slots of one period, earliest deadline first among the released blocks.
+
+    Given the number of ``blocks`` of each source, it ends with the last slot that any of them needs.
+    """
     period = sum(shares.values())
+    left = {s: min(n, blocks.get(s, 0) if blocks else n) for s, n in shares.items()}
+    missing = sum(n > 0 for n in left.values())
     waiting = [(0, s, 0) for s in sorted(shares)]  # release, source, j
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []
@@ -56,6 +63,9 @@ def fair_period(shares: Mapping[str, int]) -> list[tuple[str, int, int]]:
             heapq.heappush(ready, (-(-(j + 1) * period // shares[source]), source, j))
         _, source, j = heapq.heappop(ready)
         slots.append((source, j, slot))
+        missing -= j + 1 == left[source]
+        if not missing:
+            break
         if j + 1 < shares[source]:
             heapq.heappush(waiting, ((j + 1) * period // shares[source], source, j + 1))
     return slots
@@ -73,7 +83,7 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     the square root of each source's size); a source that is not listed, or has no
     positive weight, gets one slot in each period.  A null source counts as the source with an empty name.
     Documents without doc_id are mixed like others; whole-row copies stay copies.
-    Columns that already have the new ones' names are replaced.
+    Columns that already have the new ones' names are replaced; all others come back as they are.
     """
     documents = documents.drop("mix_block", "mix_slot", "mix_place")
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
@@ -85,17 +95,20 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     targets = tempered_weights(counts) if weights is None else {s: max(0.0, weights.get(s, 0.0)) for s in counts}
     shares = slot_shares(targets, max(PERIOD, 10 * len(counts)))
     period = sum(shares.values())
-    schedule = spark.createDataFrame(fair_period(shares), "_source string, _turn long, _slot long")
+    slots = fair_period(shares, {s: -(-n // block_size) for s, n in counts.items()})
+    schedule = spark.createDataFrame(pa.table({name: [s[i] for s in slots] for i, name in enumerate(("_source", "_turn", "_slot"))}))
     sizes = spark.createDataFrame([(s, -(-n // NUMBERED_TOGETHER), shares[s]) for s, n in counts.items()],
                                   "_source string, _groups long, _share long")
 
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    dealt = (documents.withColumns({"_source": source, "_order": order}).join(F.broadcast(sizes), "_source")
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    # rows without doc_id are told apart by all they hold
+    order = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64(F.to_json(row))))
+    dealt = (documents.select(row.alias("_row"), source.alias("_source"), order.alias("_order")).join(F.broadcast(sizes), "_source")
              .withColumn("_group", F.pmod(F.shiftright("_order", 20), F.col("_groups"))))
     groups = dealt.groupBy("_source", "_group").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.select("_source", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    number = F.row_number().over(Window.partitionBy("_source", "_group").orderBy("_order", "doc_id")) - 1
+    number = F.row_number().over(Window.partitionBy("_source", "_group").orderBy("_order", "_row.doc_id")) - 1
     placed = dealt.withColumn("_number", number).join(groups, ["_source", "_group"])
     placed = placed.withColumn("_number", F.col("_number") + F.col("_before"))
     placed = placed.withColumn("mix_block", F.floor(F.col("_number") / block_size))
@@ -103,5 +116,5 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     placed = placed.withColumns({
         "mix_slot": F.floor(F.col("mix_block") / F.col("_share")) * period + F.col("_slot"),
         "mix_place": (F.col("_number") % block_size).cast("int")})
-    return (placed.select(*[F.col(f"`{c}`") for c in documents.columns], "mix_block", "mix_slot", "mix_place")
+    return (placed.select("_row.*", "mix_block", "mix_slot", "mix_place")
             .repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_place"))
