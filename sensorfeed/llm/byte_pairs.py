@@ -126,38 +126,49 @@ class Encoder:
     """Encodes texts by ``ranks``; made once in each worker."""
 
     #: A space before something else always starts a pre-token, so what lies between two such places is encoded on its own.
-    _cut = re.compile(r"(?= \S)").split
+    _cut = re.compile(r" (?=\S)").split
+    _more_than_a_space = re.compile(r" (?!\S)").search
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self._ranks = ranks
         self._split = regex.compile(split).findall
         self._merge = Merger(ranks)
-        self._known = {"": b""}
+        self._known: dict[str, bytes] = {}  # ids of pre-tokens
+        self._after_space: dict[str, bytes] = {}  # ids of a space and what follows up to the next such place
         self._size = 0
 
-    def _learn(self, words: set[str]) -> None:
-        """Add the ids of ``words`` to those that are known."""
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The packed ids of words that are not known yet."""
         known = self._known
-        pieces = {word: [word] if word[1:].isalpha() and word[0] == " " else self._split(word) for word in words}
-        new = {piece: piece.encode() for piece in set(chain.from_iterable(pieces.values())) - known.keys()}
+        pieces = [[word] if word[1:].isalpha() and word[0] == " " else self._split(word) for word in words]
+        new = {piece: piece.encode() for piece in set(chain.from_iterable(pieces)) - known.keys()}
         whole = {piece: self._ranks[data].to_bytes(4, sys.byteorder) for piece, data in new.items() if data in self._ranks}
         known.update(whole)
         rest = [piece for piece in new if piece not in whole]
         if rest:
             known.update(zip(rest, self._merge([new[piece] for piece in rest]), strict=True))
-        for word, parts in pieces.items():
-            if len(parts) > 1:
-                known[word] = b"".join(map(known.__getitem__, parts))
-        self._size += sum(map(len, words.union(new)))
+        self._size += sum(map(len, new))
+        return [b"".join(map(known.__getitem__, parts)) for parts in pieces]
 
     def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         if self._size > REMEMBERED:
-            self._known, self._size = {"": b""}, 0
-        cut = [self._cut(text) for text in texts]
-        self._learn(set(chain.from_iterable(cut)) - self._known.keys())
-        ids = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(ids, words)), np.int32) for words in cut]
+            self._known, self._after_space, self._size = {}, {}, 0
+        cut = [self._cut(text) if self._more_than_a_space(text) else text.split(" ") for text in texts]
+        first = self._encode([words[0] for words in cut])
+        after_space = self._after_space
+        found = [list(map(after_space.get, words)) for words in cut]
+        new = list({word for words, ids in zip(cut, found, strict=True) if None in ids
+                    for word, known in zip(words, ids, strict=True) if known is None})
+        after_space.update(zip(new, self._encode([" " + word for word in new]), strict=True))
+        self._size += sum(map(len, new))
+        out = []
+        for words, ids, start in zip(cut, found, first, strict=True):
+            if None in ids:
+                ids = list(map(after_space.__getitem__, words))
+            ids[0] = start
+            out.append(np.frombuffer(b"".join(ids), np.int32))
+        return out
 
 
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
