@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 #: Characters that only the newest version of Unicode assigns may be split otherwise by other libraries.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 5 << 20
+REMEMBERED = 6 << 20
 #: Characters of text, in whole texts, that are encoded together.
 BLOCK = 1 << 20
 
