@@ -14,6 +14,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,29 +35,34 @@ def urllib_transport(url: str, timeout_s: float) -> tuple[int, str]:
         return e.code, e.read().decode("utf-8", errors="replace")
 
 
-def _fetch_batches(transport: Transport, timeout_s: float):
+def _fetch_batches(transport: Transport, timeout_s: float, at_once: int):
+    def fetch(endpoint_id: int, url: str) -> tuple:
+        polled_at = pd.Timestamp.now(tz="UTC")
+        # A failed request loses only its own row, never the job.
+        try:
+            status, body = transport(url, timeout_s)
+            return endpoint_id, url, polled_at, status, body, None
+        except Exception as exc:
+            return endpoint_id, url, polled_at, None, None, f"{type(exc).__name__}: {exc}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for endpoint_id, url in zip(pdf["endpoint_id"], pdf["url"]):
-                polled_at = pd.Timestamp.now(tz="UTC")
-                # A failed request loses only its own row, never the job.
-                try:
-                    status, body = transport(url, timeout_s)
-                    rows.append((endpoint_id, url, polled_at, status, body, None))
-                except Exception as exc:
-                    rows.append((endpoint_id, url, polled_at, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=["endpoint_id", "url", "polled_at", "status", "body", "error"])
+        with ThreadPoolExecutor(at_once) as pool:
+            for pdf in batches:
+                rows = list(pool.map(fetch, pdf["endpoint_id"], pdf["url"]))
+                yield pd.DataFrame(rows, columns=["endpoint_id", "url", "polled_at", "status", "body", "error"])
 
     return run
 
 
 def fetch_snapshots(endpoints: DataFrame, transport: Transport = urllib_transport,
-                    timeout_s: float = 30.0, partitions: int | None = None) -> DataFrame:
-    """One GET per endpoint row (``endpoint_id``, ``url``): status, body and error per request."""
+                    timeout_s: float = 30.0, partitions: int | None = None, at_once: int = 16) -> DataFrame:
+    """One GET per endpoint row (``endpoint_id``, ``url``): status, body and error per request.
+
+    Each task has up to ``at_once`` requests under way, so a slow endpoint does not hold up the others.
+    """
     n = partitions or endpoints.sparkSession.sparkContext.defaultParallelism
     spread = endpoints.select("endpoint_id", "url").repartition(n)
-    return spread.mapInPandas(_fetch_batches(transport, timeout_s), FETCH_SCHEMA)
+    return spread.mapInPandas(_fetch_batches(transport, timeout_s, at_once), FETCH_SCHEMA)
 
 
 def poll_snapshots(endpoints: DataFrame, landed_path: str, checkpoint: str,
