@@ -17,7 +17,8 @@ shingle in their prefixes, the first ``n - ceil(threshold * n) + 1`` shingles.
 Equal sets become one row before anything is compared.  A group of documents
 under one key is first compared with its most central member; pairs within the group
 are only compared where that left them in different classes.  So a group of
-thousands of near copies costs about one comparison for each member.  Bounds on
+thousands of near copies costs about one comparison for each member, and a group of
+strangers around one passage about none (see ``pairs_across``).  Bounds on
 what two sets can share leave out most pairs before any set is fetched: their sizes,
 the number of common keys, and a sketch of each set.
 """
@@ -245,12 +246,7 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, size: int =
 
     members = shared.join(classes.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = members.join(split, "key")
-    others = members.select("key", F.col("set_id").alias("b"), F.col("component").alias("other_component"),
-                            *[F.col(c).alias(f"other_{c}") for c in ("n", "hidden", "sketch")])
-    members = members.select("key", "single", F.col("set_id").alias("a"), "component", "n", "hidden", "sketch")
-    across = members.join(others, "key").where("component < other_component")
+    across = pairs_across(members, threshold)
     tried = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
     rest = written(_promising(across, threshold).join(tried, ["a", "b"], "left_anti"), "pairs")
     more = _verified(rest, documents, heads, threshold, size)
@@ -267,6 +263,28 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, size: int =
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(linked, "doc_id")).alias("component_id"))
 
 
+def pairs_across(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets under one key that are in different components, for each key they share.
+
+    Two sets that meet under a key of frequent shingles only have no rare one in common, else they meet under that.
+    So all their rare shingles differ, which is too many if both have more than their share of what may differ.
+    Strangers that quote the same passage are such sets: each meets only those with fewer rare shingles than their share.
+    """
+    share = (1 - threshold) / (1 + threshold)
+    members = members.withColumn("surplus", F.when(F.col("single") == 1, 0.0).otherwise(
+        F.col("n") - F.col("hidden") - share * F.col("n")))
+    few = F.col("surplus") <= 1e-6
+    split = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("surplus").alias("least"))
+             .where("low < high and least <= 1e-6"))
+    members = members.join(split.select("key"), "key")
+    others = members.select("key", F.col("set_id").alias("b"), *[
+        F.col(c).alias(f"other_{c}") for c in ("component", "surplus", "n", "hidden", "sketch")])
+    members = members.where(few).select("key", "single", F.col("set_id").alias("a"), "component", "surplus", "n", "hidden", "sketch")
+    return members.join(others, "key").where(
+        (F.col("component") != F.col("other_component")) & (F.col("surplus") + F.col("other_surplus") <= 1e-6)
+        & ((F.col("component") < F.col("other_component")) | (F.col("other_surplus") > 1e-6)))
+
+
 def _needed(n: Column, m: Column, threshold: float) -> Column:
     """How many shingles two sets of these sizes must share to reach the threshold."""
     return threshold / (1 + threshold) * (n + m) - 1e-6

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from sensorfeed.llm import near_copies
 from sensorfeed.llm.components import connected_components
 from sensorfeed.llm.near_copies import index_keys, near_copy_classes
 from tests.llm.made_texts import corpus, words
@@ -50,6 +51,28 @@ def test_documents_that_are_another_one_plus_new_text(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected_classes(rows)
 
 
+def quoting_pages(pages, own):
+    """Pages that share a passage of 60 words and have some words of their own, all made up for the test."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    return [(d, passage + "".join(f" w{d}x{i}" for i in range(own(d)))) for d in range(pages)]
+
+
+def test_strangers_that_quote_one_passage_are_not_paired(spark, monkeypatch):
+    made = []
+    pairs_across = near_copies.pairs_across
+    monkeypatch.setattr(near_copies, "pairs_across", lambda *a: made.append(pairs_across(*a)) or made[-1])
+    rows = quoting_pages(600, lambda d: 9)
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == set(range(600))
+    assert made[0].count() < 600
+
+
+def test_pages_around_one_passage_link_where_little_differs(spark):
+    rows = quoting_pages(120, lambda d: d % 16)
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected_classes(rows)
+
+
 def test_empty_table_and_rows_without_id(spark):
     schema = "doc_id long, text string"
     assert near_copy_classes(spark.createDataFrame([], schema)).count() == 0
