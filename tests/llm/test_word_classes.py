@@ -41,6 +41,23 @@ def test_classes_predict_unseen_text_better_than_words_alone(spark):
         assert r["score"] > r["base_score"] + 10
 
 
+def test_words_beyond_the_most_frequent_have_classes_of_their_own(spark, monkeypatch):
+    """Made-up text in which words of two kinds take turns; all end alike, and few are among the most frequent."""
+    rng = random.Random(2)
+    kinds = [[f"n{i}-end" for i in range(60)], [f"v{i}-end" for i in range(60)]]
+    rows = [(d, " ".join(("a", "b")[i % 2] if rng.random() < 0.3 else rng.choice(kinds[i % 2]) for i in range(60))) for d in range(120)]
+    rows[110] = (110, rows[110][1] + " never-seen-1 never-seen-2 n1-end")
+    monkeypatch.setattr(word_classes, "UNIT_WORDS", 2)
+    scores = []
+    for carried in (400_000, 40):  # with and without the join for rare words
+        monkeypatch.setattr(word_classes, "CARRIED_WORDS", carried)
+        made = word_classes.class_model_scores(spark.createDataFrame(rows[100:], SCHEMA), spark.createDataFrame(rows[:100], SCHEMA), 4)
+        scores.append({r["doc_id"]: (r["score"], r["base_score"]) for r in made.collect()})
+    for d, (score, base) in scores[0].items():
+        assert score > base + 10
+        assert math.isclose(score, scores[1][d][0], rel_tol=1e-9)
+
+
 def test_exchange_finds_the_two_kinds():
     pairs = np.zeros((8, 8))
     pairs[:4, 4:] = pairs[4:, :4] = 10 + np.arange(4)
