@@ -12,6 +12,7 @@ from sensorfeed.functions.timeparts import utc_hour
 from sensorfeed.operators import messages as msg
 from sensorfeed.operators import snapshots as snap
 from sensorfeed.operators.stations import versions_at
+from sensorfeed.workspace import written
 
 MIRROR_FEED = "air-temperature-mirror"
 
@@ -55,7 +56,8 @@ def clean_readings(classified: DataFrame, history: DataFrame) -> DataFrame:
     valid at the reading time, the message's own three values stay.
     """
     own = ["partition", "offset", "temperature", "name", "latitude", "longitude"]
-    readings = _first_messages(keep_where(classified, F.col("reason").isNull()), own)
+    # written, since the join first asks for the last day and then for the rows
+    readings = written(_first_messages(keep_where(classified, F.col("reason").isNull()), own), "first-messages")
     joined = versions_at(readings.withColumnRenamed("station", "_key"), history)
     # several spellings of an id may have a version then: the latest wins, then the smallest spelling
     version = F.struct("hist_name", "hist_latitude", "hist_longitude")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorfeed import jobs, schemas
+from sensorfeed.operators import combined
 from sensorfeed.operators import messages as msg
 from sensorfeed.sources.topic import read_topic
 from tests.conftest import scale_dir
@@ -110,3 +111,19 @@ def test_hourly_weather_counts_each_reading_once(spark, folder):
         assert (r["t_readings"], r["rain_readings"]) == (len(t), len(mm))
         assert r["mean_t"] == (pytest.approx(sum(t) / len(t)) if t else None)
         assert r["rain_mm"] == (pytest.approx(sum(mm)) if mm else None)
+
+
+def test_clean_readings_compute_their_messages_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    made = spark.range(40).selectExpr(
+        "0 partition", "id offset", "timestamp_seconds(id) broker_ts", "string(null) reason", "concat('S', id % 4) station_id",
+        "'made up' name", "1.3D latitude", "103.8D longitude", "timestamp_seconds(id * 60) timestamp", "25D temperature")
+    history = spark.createDataFrame([], "station_id string, valid_from timestamp, valid_to timestamp, name string, latitude double, longitude double")
+    assert len(combined.clean_readings(made.mapInArrow(count, made.schema), history).collect()) == 40
+    assert seen.value == 40
