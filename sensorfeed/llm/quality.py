@@ -1,10 +1,14 @@
 """Quality filter: how surprising is a text to a language model of trusted text?
 
 The model is an interpolated n-gram model of words with modified Kneser-Ney
-smoothing.  Its counts, discounts and shares are made by aggregates and joins
-that Spark shards by n-gram.  A document's perplexity is compared with a quantile
-of the perplexities of trusted documents of the same language that the model has
-not seen.
+smoothing, made of all trusted documents.  The logarithm of a text's probability is
+a sum with one weight for each of its n-grams that the model knows.  So the model is a
+table of weights, and texts are scored by joining their n-grams with it; only the
+weights of the most frequent n-grams are sent to all tasks.
+
+Texts fall into two halves by their hash, and there is a model of each.  A text is
+judged by the model of the other half, which has not seen it or a copy of it.  So every
+trusted document teaches a model, and every one helps to set the limit of its language.
 """
 
 from __future__ import annotations
@@ -17,25 +21,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorfeed.llm.frequent import most_frequent
 from sensorfeed.llm.textbytes import Words, byte_blocks, mix
 from sensorfeed.workspace import written
 
 ORDER = 3
-#: So many trusted documents of each language train the model, however rare it is, if that leaves twice as many others.
-LEAST_OF_LANGUAGE = 100
 #: With fewer perplexities than this, their quantile says little, and a language has no limit.
 LEAST_FOR_LIMIT = 8
+#: So many n-grams, the most frequent ones, are looked up without a join.
+FREQUENT = 1_000_000
 _START, _END = np.uint64(0x1234567), np.uint64(0x7654321)
 
 
-def _token_runs(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+def _token_runs(texts: pa.Array, halves: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray, slice]]:
     """Blocks of texts: at each token the hashes of the n-grams that end there, shortest first.
 
-    Start marks stand before every text and an end mark after it.  Also yields where
-    the tokens to be predicted are, words and end marks, and how many each text has.
+    Start marks stand before every text and an end mark after it.  The lowest bit of a hash is the half whose
+    model it belongs to.  Also yields where the tokens to be predicted are, words and end marks, how many each
+    text has, and which texts these are.
     """
     pad = ORDER - 1
-    for _, _, data, offsets in byte_blocks(texts, lower=True):
+    for first, last, data, offsets in byte_blocks(texts, lower=True):
         words = Words(data, offsets)
         n = len(offsets) - 1
         tokens = np.full(len(words.hashes) + (pad + 1) * n, _START, dtype=np.uint64)
@@ -49,108 +55,130 @@ def _token_runs(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray,
             longer = runs[-1].copy()
             longer[k:] = mix(runs[-1][k:] * np.uint64(3) + mix(tokens[:-k] + np.uint64(k)))
             runs.append(longer)
-        yield runs, np.flatnonzero(real), words.counts + 1
+        half = np.repeat(halves[first:last].astype(np.uint64), words.counts + pad + 1)
+        yield [run & ~np.uint64(1) | half for run in runs], np.flatnonzero(real), words.counts + 1, slice(first, last)
 
 
 @dataclass(frozen=True)
-class _Shard:
-    """For n-grams of one length: what each adds to its own probability, and what it leaves to others as a context."""
-
-    keys: np.ndarray
-    share: np.ndarray
-    rest: np.ndarray
+class KneserNey:
+    """Models of both halves: what each n-gram adds to the log10 probability of a text, and what any token starts from."""
+
+    weights: DataFrame
+    frequent: tuple[np.ndarray, np.ndarray]
+    unknown: tuple[float, float]
+
+
+def _discounts(counts: DataFrame) -> dict[int, tuple[list[float], int]]:
+    """For each half the discounts of n-grams seen once, twice and more often, and the number of n-grams."""
+    found = {}
+    of_half = counts.groupBy(F.col("key").bitwiseAND(1).alias("half"))
+    for half, total, n1, n2, n3, n4 in of_half.agg(F.count(F.lit(1)), *[F.count_if(F.col("n") == k) for k in range(1, 5)]).collect():
+        y = n1 / (n1 + 2 * n2) if n1 else 0.5
+        steps = [(1, n1, n2), (2, n2, n3), (3, n3, n4)]
+        found[half] = [min(max(k - (k + 1) * y * more / here, 0.1), k - 0.1) if here and more else k * 0.5
+                       for k, here, more in steps], total
+    return found
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(self.keys, keys)
-        at[at == len(self.keys)] = 0
-        known = self.keys[at] == keys
-        return np.where(known, self.share[at], 0), np.where(known, self.rest[at], 1)
 
+def _count(texts: DataFrame) -> list[DataFrame]:
+    """For n-grams of each length, shortest first: ``key``, ``context``, ``shorter`` (without its first word), ``n`` and ``seen``.
 
-@dataclass(frozen=True)
-class KneserNey:
-    shards: list[_Shard]
-    unknown: float
-
-    def log10(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's summed log10 probability and its number of tokens, the end mark included."""
-        sums, counts = [np.zeros(0)], [np.zeros(0, dtype=np.int64)]
-        for runs, real, n in _token_runs(texts):
-            share, rest = self.shards[0].look_up(runs[0])
-            p = share + self.unknown
-            for k in range(1, ORDER):
-                # a longer n-gram can only be known where the shorter one is, as an n-gram or as a context
-                known = np.flatnonzero((share > 0) | (rest < 1))
-                before = np.ones(len(p))
-                before[1:] = rest[:-1]
-                share, rest = np.zeros(len(p)), np.ones(len(p))
-                share[known], rest[known] = self.shards[k].look_up(runs[k][known])
-                p = share + before * p
-            each = np.log10(p[real])
-            sums.append(np.add.reduceat(each, np.cumsum(n) - n))
-            counts.append(n)
-        return np.concatenate(sums), np.concatenate(counts)
-
-
-def _discount(counts: DataFrame) -> tuple[list[float], int]:
-    """The discounts of n-grams seen once, twice and more often, and the number of n-grams."""
-    r = counts.agg(F.count(F.lit(1)), *[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()
-    total, n1, n2, n3, n4 = r
-    y = n1 / (n1 + 2 * n2) if n1 else 0.5
-    steps = [(1, n1, n2), (2, n2, n3), (3, n3, n4)]
-    return [min(max(k - (k + 1) * y * more / here, 0.1), k - 0.1) if here and more else k * 0.5 for k, here, more in steps], total
-
-
-def train(texts: DataFrame) -> KneserNey:
-    """A model of the column ``text``.  It is held whole in every task, so ``texts`` must be a bounded sample."""
+    ``seen`` is how often an n-gram occurs; ``n`` is the same for the longest ones and the number of different words before all others.
+    """
     names = [f"g{k}" for k in range(ORDER)] + [f"c{k}" for k in range(1, ORDER)]
 
     def count(batches):
         for batch in batches:
-            for runs, real, _ in _token_runs(batch.column(0)):
+            for runs, real, _, _ in _token_runs(batch.column(0), batch.column(1).to_numpy()):
                 columns = [r[real] for r in runs] + [runs[k - 1][real - 1] for k in range(1, ORDER)]
                 yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
 
-    grams = texts.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in names))
-    counts = written(grams.groupBy(*names).agg(F.count(F.lit(1)).alias("n")), "ngrams")
-    tables: list[DataFrame] = [counts]
-    for k in range(ORDER - 1, 0, -1):  # shorter n-grams count the different words before them
+    grams = texts.mapInArrow(count, ", ".join(f"{c} long" for c in names))
+    tables = [written(grams.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).withColumn("seen", F.col("n")), "ngrams")]
+    for k in range(ORDER - 1, 0, -1):
         keep = [f"g{i}" for i in range(k)] + [f"c{i}" for i in range(1, k)]
-        tables.insert(0, written(tables[0].groupBy(*keep).agg(F.count(F.lit(1)).alias("n")), "ngrams"))
-    shards, unknown, contexts = [], 1.0, None
-    for k in range(ORDER - 1, -1, -1):
-        (d1, d2, d3), size = _discount(tables[k])
-        cut: Column = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        context = F.col(f"c{k}") if k else F.lit(0)
-        rows = tables[k].select(F.col(f"g{k}").alias("key"), context.alias("context"), "n", cut.alias("cut"))
-        totals = rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("rest"))
-        shares = rows.join(totals, "context").select("key", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"))
-        if contexts is not None:
-            shares = shares.join(contexts, "key", "full")
+        tables.insert(0, written(tables[0].groupBy(*keep).agg(F.count(F.lit(1)).alias("n"), F.sum("seen").alias("seen")), "ngrams"))
+    return [table.select(F.col(f"g{k}").alias("key"), (F.col(f"c{k}") if k else F.col("g0").bitwiseAND(1)).alias("context"),
+                         F.col(f"g{max(k - 1, 0)}").alias("shorter"), "n", "seen") for k, table in enumerate(tables)]
+
+
+def train(texts: DataFrame, half: Column | None = None) -> KneserNey:
+    """A model of the column ``text`` for each ``half``, 0 or 1; without it there is one model of all texts."""
+    unknown: list[float | None] = [None, None]
+    contexts, longest, shorter = [], None, None
+    for k, table in enumerate(_count(texts.select("text", (F.lit(0) if half is None else half).cast("int")))):
+        discounts = _discounts(table)
+        cut: Column = F.lit(0.0)
+        for h, ((d1, d2, d3), _) in discounts.items():
+            of_half = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
+            cut = F.when(F.col("key").bitwiseAND(1) == h, of_half).otherwise(cut)
+        rows = table.withColumn("cut", cut)
+        totals = rows.groupBy("context").agg(F.sum("n").alias("total"), F.log10(F.sum("cut") / F.sum("n")).alias("rest"),
+                                             F.sum("seen").alias("context_seen"))
+        if shorter is None:  # the context is the half alone
+            for row in totals.collect():
+                unknown[row["context"]] = row["rest"] - float(np.log10(discounts[row["context"]][1] + 1))
+            backed = rows.join(F.broadcast(totals), "context").withColumn(
+                "backed", F.when(F.col("context") == 1, unknown[1]).otherwise(unknown[0]).cast("double"))
         else:
-            shares = shares.withColumn("rest", F.lit(1.0))
-        found = shares.select("key", F.coalesce("share", F.lit(0.0)).cast("float"), F.coalesce("rest", F.lit(1.0)).cast("float")).toArrow()
-        keys, share, rest = (c.to_numpy() for c in found.columns)
-        order = np.argsort(keys.view(np.uint64))
-        shards.insert(0, _Shard(keys.view(np.uint64)[order], share[order], rest[order]))
-        contexts = totals.select(F.col("context").alias("key"), "rest")
-        if k == 0:
-            unknown = float(totals.first()["rest"]) / (size + 1) if size else 1.0
-    if not len(shards[0].keys):
-        shards = [_Shard(np.zeros(1, np.uint64), np.zeros(1, np.float32), np.ones(1, np.float32))] * ORDER
-    return KneserNey(shards, unknown)
-
-
-def perplexities(documents: DataFrame, model: KneserNey, result: str = "perplexity") -> DataFrame:
-    """``documents`` with each text's perplexity per token; a null or blank text is an end mark alone."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        sums, counts = shared.value.log10(texts)
-        return pa.array(10 ** (-sums / np.maximum(counts, 1)))
+            contexts.append(totals.select(F.col("context").alias("key"), F.col("rest").alias("weight"), F.col("context_seen").alias("seen")))
+            backed = rows.join(totals, "context").join(shorter, "shorter").withColumn("backed", F.col("rest") + F.col("log_p"))
+        log_p = F.log10((F.col("n") - F.col("cut")) / F.col("total") + F.pow(F.lit(10.0), F.col("backed")))
+        made = backed.select("key", log_p.alias("log_p"), (log_p - F.col("backed")).alias("weight"), "seen")
+        if k < ORDER - 1:
+            made = written(made, "ngrams")
+            shorter = made.select(F.col("key").alias("shorter"), "log_p")
+            contexts.append(made.select("key", "weight", "seen"))
+        else:
+            longest = made.select("key", "weight", "seen")
+    both = contexts[0]
+    for more in contexts[1:]:
+        both = both.unionByName(more)
+    # an n-gram counts by itself and as the context of the next word
+    both = both.groupBy("key").agg(F.sum("weight").alias("weight"), F.max("seen").alias("seen"))
+    weights = written(both.unionByName(longest).select("key", F.col("weight").cast("float"), F.col("seen").alias("n")), "ngrams")
+    frequent = most_frequent(weights, FREQUENT).select("key", "weight").toArrow()
+    keys, values = (c.to_numpy() for c in frequent.columns)
+    order = np.argsort(keys)
+    return KneserNey(weights.select("key", "weight"), (keys[order], values[order]), (unknown[0], unknown[1]))
+
+
+def perplexities(documents: DataFrame, model: KneserNey, half: Column | None = None, result: str = "perplexity") -> DataFrame:
+    """``documents`` with each text's perplexity per token under the model of ``half``; null where that has learned nothing.
+
+    A null or blank text is an end mark alone.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model.frequent)
+    unknown = model.unknown
 
-    return documents.withColumn(result, score("text"))
+    def look_up(batches):
+        keys, weights = shared.value
+        for batch in batches:
+            ids, halves = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            for runs, real, n, these in _token_runs(batch.column(1), halves):
+                docs = np.repeat(np.arange(len(n)), n)
+                before = real[np.cumsum(n) - n] - 1  # the last start mark is a context
+                grams = np.concatenate([g for run in runs[:-1] for g in (run[real], run[before])] + [runs[-1][real]]).view(np.int64)
+                docs = np.concatenate([docs, np.arange(len(n))] * (ORDER - 1) + [docs])
+                at = np.searchsorted(keys, grams)
+                at[at == len(keys)] = 0
+                known = keys[at] == grams if len(keys) else np.zeros(len(grams), dtype=bool)
+                sums = np.bincount(docs[known], weights[at[known]], len(n))
+                base = [None if unknown[h] is None else s + t * unknown[h] for h, s, t in zip(halves[these], sums, n, strict=True)]
+                rare = pa.array(grams[~known])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([ids[these], ids[these][docs[~known]]])),
+                     pa.concat_arrays([pa.array(ids[these]), rare]),
+                     pa.concat_arrays([pa.array(base, pa.float64()), pa.nulls(len(rare), pa.float64())]),
+                     pa.concat_arrays([pa.array(n, pa.int64()), pa.nulls(len(rare), pa.int64())])], ["_text", "key", "base", "tokens"])
+
+    # Copies of a text add up to as many times its sum and its tokens, which is the same perplexity.
+    texts = documents.select(F.xxhash64("text"), "text", (F.lit(0) if half is None else half).cast("int"))
+    grams = texts.mapInArrow(look_up, "_text long, key long, base double, tokens long")
+    log_p = F.sum("base") + F.coalesce(F.sum("weight"), F.lit(0.0))
+    scores = written(grams.join(model.weights, "key", "left").groupBy("_text").agg(
+        F.pow(F.lit(10.0), -log_p / F.sum("tokens")).alias(result)), "perplexities")
+    return documents.drop(result).withColumn("_text", F.xxhash64("text")).join(scores, "_text", "left").drop("_text")
 
 
 def _by_language(values: dict[str | None, float]) -> Column:
@@ -161,31 +189,20 @@ def _by_language(values: dict[str | None, float]) -> Column:
     return found
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame, sample: int = 1000, quantile: float = 0.99,
-                  tolerance: float = 1.25) -> DataFrame:
+def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.99, tolerance: float = 1.25) -> DataFrame:
     """``documents`` with ``perplexity``, the ``perplexity_limit`` of their language, and ``keep``.
 
     ``labels`` has (doc_id, quality, toxic); documents of quality 1 that are not toxic are trusted.
-    About ``sample`` of them, chosen by the hash of their id, train the model, with more of rare
-    languages (``LEAST_OF_LANGUAGE``) and at most a third of any.  All others set the limits: the
-    ``quantile`` of their perplexities by language, times ``tolerance``.  Documents of a
-    language without a limit, for want of trusted documents, are kept.
+    All of them train the models and all set the limits: the ``quantile`` of their perplexities by
+    language, times ``tolerance``.  Documents of a language without a limit, for want of trusted
+    documents, are kept.
     """
-    trusted = labels.where("doc_id is not null and quality = 1 and coalesce(toxic, 0) <> 1").select("doc_id").distinct()
-    named = documents.select("doc_id", "lang").join(trusted, "doc_id")
-    sizes = {r["lang"]: r["n"] for r in named.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    shares = _by_language({lang: min(1 / 3, max(sample / total, LEAST_OF_LANGUAGE / n)) for lang, n in sizes.items()})
-    trains = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2**30)) < shares * 2**30, F.lit(False))
-    chosen = named.where(trains).select(F.col("doc_id").alias("_trusted")).distinct()
-    known = written(documents.select("doc_id", "text", "lang").where(trains)
-                    .join(F.broadcast(chosen), F.col("doc_id") == F.col("_trusted")), "trusted")
-    model = train(known)
-    learned = {r["lang"] for r in known.select("lang").distinct().collect()}
-    # scored before the join, so that no text is sent
-    others = perplexities(documents.select("doc_id", "lang", "text").where(~trains), model).select("doc_id", "lang", "perplexity")
-    limits = others.join(trusted, "doc_id").groupBy("lang").agg(
-        F.percentile_approx("perplexity", quantile).alias("limit"), F.count(F.lit(1)).alias("n")).collect() if learned else []
-    limit = _by_language({r["lang"]: r["limit"] * tolerance for r in limits if r["lang"] in learned and r["n"] >= LEAST_FOR_LIMIT})
-    judged = perplexities(documents, model).withColumn("perplexity_limit", limit)
+    trusted = written(labels.where("doc_id is not null and quality = 1 and coalesce(toxic, 0) <> 1").select("doc_id").distinct(), "trusted")
+    half = F.xxhash64("text", F.lit(1)).bitwiseAND(1)
+    model = train(documents.select("doc_id", "text").join(trusted, "doc_id", "left_semi"), half)
+    judged = perplexities(documents, model, 1 - half)
+    limits = judged.select("doc_id", "lang", "perplexity").join(trusted, "doc_id", "left_semi").groupBy("lang").agg(
+        F.percentile_approx("perplexity", quantile).alias("limit"), F.count("perplexity").alias("n")).collect()
+    limit = _by_language({r["lang"]: r["limit"] * tolerance for r in limits if r["n"] >= LEAST_FOR_LIMIT})
+    judged = judged.withColumn("perplexity_limit", limit)
     return judged.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True)))

@@ -61,7 +61,7 @@ def test_perplexities_equal_plain_python(spark):
 def test_junk_goes_and_trusted_documents_stay(spark):
     folder = scale_dir("sf0.01")
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    judged = judge_quality(documents, labels.where("doc_id % 2 = 0"), sample=100).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    judged = judge_quality(documents, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = {r["quality"]: r["kept"] for r in judged.groupBy("quality").agg(F.avg(F.col("keep").cast("double")).alias("kept")).collect()}
     assert kept[1] > 0.98 and kept[0] < 0.3
 
@@ -73,7 +73,7 @@ def test_rare_languages_and_those_without_labels_stay(spark):
         rows += [(len(rows) + i, " ".join(f"{lang}{rng.randrange(40)}" for _ in range(40)), lang) for i in range(n)]
     made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = made.where("lang <> 'unlabelled'").selectExpr("doc_id", "1 quality", "0 toxic")
-    judged = judge_quality(made, labels, sample=10).groupBy("lang").agg(F.avg(F.col("keep").cast("double")).alias("kept"))
+    judged = judge_quality(made, labels).groupBy("lang").agg(F.avg(F.col("keep").cast("double")).alias("kept"))
     kept = {r["lang"]: r["kept"] for r in judged.collect()}
     assert kept["unlabelled"] == 1 and min(kept.values()) > 0.95
 
@@ -83,3 +83,25 @@ def test_without_trusted_documents_all_is_kept(spark):
     labels = spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int")
     assert [r["keep"] for r in judge_quality(made, labels).collect()] == [True, True]
     assert judge_quality(made.limit(0), labels).count() == 0
+
+
+def test_every_trusted_document_teaches_the_model(spark):
+    """A dozen texts share words that no other text has, all made up for the test; a model of a few texts would know few of them."""
+    rng = random.Random(3)
+    rows = [(-1, " ".join(f"new{i}" for i in range(30)), "en")]
+    for topic in range(1500):
+        rows += [(len(rows) + i, " ".join(f"w{topic}x{rng.randrange(6)}" for _ in range(30)), "en") for i in range(12)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = judge_quality(made, made.where("doc_id > 0").selectExpr("doc_id", "1 quality", "0 toxic"))
+    found = judged.agg(F.percentile("perplexity", 0.98), F.max_by("perplexity", -F.col("doc_id")), F.count("*")).first()
+    assert found[0] < found[1] / 10 and found[2] == len(rows)
+
+
+def test_rare_ngrams_are_joined_and_copies_change_nothing(spark, monkeypatch):
+    model = train(spark.createDataFrame([(t,) for t in TEXTS], "text string"))
+    made = spark.createDataFrame([(1, "the cat sat on a log"), (2, "a dog"), (2, "a dog")], "doc_id int, text string")
+    looked_up = sorted(r["perplexity"] for r in perplexities(made, model).collect())
+    monkeypatch.setattr("sensorfeed.llm.quality.FREQUENT", 0)
+    model = train(spark.createDataFrame([(t,) for t in TEXTS], "text string"))
+    assert len(model.frequent[0]) == 0
+    assert sorted(r["perplexity"] for r in perplexities(made, model).collect()) == pytest.approx(looked_up)
