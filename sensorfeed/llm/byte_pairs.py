@@ -21,7 +21,6 @@ import base64
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -35,8 +34,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of encoded words that a worker remembers before it starts afresh.
 REMEMBERED = 6 << 20
-#: Characters of text, in whole texts, that are encoded together.
-BLOCK = 1 << 20
+#: Characters of text, in whole texts, that are encoded together; what their merging works on then fits into the cache of a core.
+BLOCK = 1 << 15
 
 _BIT = [1 << i for i in range(256)]
 
@@ -56,6 +55,12 @@ class Merger:
         self._joined = {ranks[token[:k]] * self._step + ranks[token[k:]]: rank for token, rank in ranks.items()
                         for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks}
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self._byte_of = np.full(self._step, 256)
+        self._byte_of[self._bytes] = np.arange(256)
+        self._byte_pairs = np.full((257, 257), -1)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self._byte_pairs[token[0], token[1]] = rank
 
     def __call__(self, pieces: Sequence[bytes]) -> list[bytes]:
         """The token ids of each of ``pieces``, as 32-bit integers."""
@@ -74,10 +79,10 @@ class Merger:
         """``tokens`` with each merged pair as one token at its first place and -1 at the others."""
         step, rank_of = self._step, self._joined.get
         # the rank of each token joined with its next one; an entry of the queue with another rank is stale
-        wanted = [rank_of(pair, -1) for pair in (tokens[:-1] * step + tokens[1:]).tolist()] + [-1]
-        by_rank = np.argsort(wanted, kind="stable")
-        sorted_ranks = np.array(wanted)[by_rank]
-        heads, places = np.flatnonzero(np.diff(sorted_ranks, prepend=-1)), by_rank.tolist()
+        first = np.append(self._byte_pairs[self._byte_of[tokens[:-1]], self._byte_of[tokens[1:]]], -1)
+        by_rank = np.argsort(first, kind="stable")[np.count_nonzero(first < 0):]
+        sorted_ranks = first[by_rank]
+        heads, places, wanted = np.flatnonzero(np.diff(sorted_ranks, prepend=-1)), by_rank.tolist(), first.tolist()
         bounds = [*heads.tolist(), len(places)]
         buckets = {rank: places[a:b] for rank, a, b in zip(sorted_ranks[heads].tolist(), bounds, bounds[1:])}
         filled: dict[int, int] = {}  # the bits of the ranks whose buckets hold anything, 256 to a word
@@ -85,14 +90,20 @@ class Merger:
             filled[rank >> 8] = filled.get(rank >> 8, 0) | _BIT[rank & 255]
         words = sum(1 << word for word in filled)  # the bits of the words that are not zero
         after, before, token = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1)), tokens.tolist()
+        bucket_of = buckets.get
         while words:
             word = (words & -words).bit_length() - 1
             bits = filled[word]
             lowest = (word << 8) + (bits & -bits).bit_length() - 1
-            bucket = buckets[lowest]
-            lower = False
-            while bucket and not lower:
-                start = heappop(bucket)
+            filled[word] = bits & (bits - 1)
+            if not filled[word]:
+                words ^= 1 << word
+            # nothing is added to this bucket meanwhile: what a merged token joins to is longer and has another rank
+            bucket = buckets.pop(lowest)
+            bucket.sort()
+            joined_right = lowest * step
+            waiting = iter(bucket)
+            for start in waiting:
                 if wanted[start] != lowest:
                     continue
                 gone = after[start]
@@ -101,24 +112,28 @@ class Merger:
                 token[start] = lowest
                 token[gone] = wanted[gone] = -1
                 previous = before[start]
-                wanted[start] = right = rank_of(lowest * step + token[end], -1)
+                wanted[start] = right = rank_of(joined_right + token[end], -1)
                 wanted[previous] = left = rank_of(token[previous] * step + lowest, -1)
-                if right < 0 and left < 0:
-                    continue
-                for place, rank in ((start, right), (previous, left)):
-                    if rank >= 0:
-                        if rank in buckets:
-                            heappush(buckets[rank], place)
-                        else:
-                            buckets[rank] = [place]
-                            filled[rank >> 8] = filled.get(rank >> 8, 0) | _BIT[rank & 255]
-                            words |= 1 << (rank >> 8)
-                        lower = lower or rank < lowest
-            if not bucket:
-                del buckets[lowest]
-                filled[word] ^= _BIT[lowest & 255]
-                if not filled[word]:
-                    words ^= 1 << word
+                if right >= 0:
+                    bucket = bucket_of(right)
+                    if bucket:
+                        bucket.append(start)
+                    else:
+                        buckets[right] = [start]
+                        filled[right >> 8] = filled.get(right >> 8, 0) | _BIT[right & 255]
+                        words |= 1 << (right >> 8)
+                if left >= 0:
+                    bucket = bucket_of(left)
+                    if bucket:
+                        bucket.append(previous)
+                    else:
+                        buckets[left] = [previous]
+                        filled[left >> 8] = filled.get(left >> 8, 0) | _BIT[left & 255]
+                        words |= 1 << (left >> 8)
+                if 0 <= right < lowest or 0 <= left < lowest:  # goes first; the others wait on
+                    buckets[lowest] = list(waiting)
+                    filled[word] |= _BIT[lowest & 255]
+                    words |= 1 << word
         return token
 
 
@@ -137,36 +152,39 @@ class Encoder:
         self._after_space: dict[str, bytes] = {}  # ids of a space and what follows up to the next such place
         self._size = 0
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        """The packed ids of words that are not known yet."""
-        known = self._known
-        pieces = [[word] if word[1:].isalpha() and word[0] == " " else self._split(word) for word in words]
-        new = {piece: piece.encode() for piece in set(chain.from_iterable(pieces)) - known.keys()}
-        whole = {piece: self._ranks[data].to_bytes(4, sys.byteorder) for piece, data in new.items() if data in self._ranks}
-        known.update(whole)
-        rest = [piece for piece in new if piece not in whole]
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the packed ids of pre-tokens."""
+        new = list(pieces.difference(self._known))
+        data = list(map(str.encode, new))
+        whole = list(map(self._ranks.get, data))
+        self._known.update((piece, rank.to_bytes(4, sys.byteorder)) for piece, rank in zip(new, whole, strict=True) if rank is not None)
+        rest = [n for n, rank in enumerate(whole) if rank is None]
         if rest:
-            known.update(zip(rest, self._merge([new[piece] for piece in rest]), strict=True))
+            self._known.update(zip([new[n] for n in rest], self._merge([data[n] for n in rest]), strict=True))
         self._size += sum(map(len, new))
-        return [b"".join(map(known.__getitem__, parts)) for parts in pieces]
 
     def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         if self._size > REMEMBERED:
             self._known, self._after_space, self._size = {}, {}, 0
+        known, after_space = self._known, self._after_space
         cut = [self._cut(text) if self._more_than_a_space(text) else text.split(" ") for text in texts]
-        first = self._encode([words[0] for words in cut])
-        after_space = self._after_space
-        found = [list(map(after_space.get, words)) for words in cut]
-        new = list({word for words, ids in zip(cut, found, strict=True) if None in ids
-                    for word, known in zip(words, ids, strict=True) if known is None})
-        after_space.update(zip(new, self._encode([" " + word for word in new]), strict=True))
+        first = [self._split(words[0]) for words in cut]
+        different = set(chain.from_iterable(cut))
+        new = different.difference(after_space)
+        letters = [word for word in new if word.isalpha()]  # with the space before it, such a word is one pre-token
+        others = list(new.difference(letters))
+        spaced = [" " + word for word in letters]
+        parts = [self._split(" " + word) for word in others]
+        self._learn(set(chain(spaced, chain.from_iterable(parts), chain.from_iterable(first))))
+        after_space.update(zip(letters, map(known.__getitem__, spaced), strict=True))
+        after_space.update(zip(others, [b"".join(map(known.__getitem__, pieces)) for pieces in parts], strict=True))
         self._size += sum(map(len, new))
+        ids_of = {word: after_space[word] for word in different}.__getitem__
         out = []
-        for words, ids, start in zip(cut, found, first, strict=True):
-            if None in ids:
-                ids = list(map(after_space.__getitem__, words))
-            ids[0] = start
+        for words, start in zip(cut, first, strict=True):
+            ids = list(map(ids_of, words))
+            ids[0] = b"".join(map(known.__getitem__, start))
             out.append(np.frombuffer(b"".join(ids), np.int32))
         return out
 
