@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorfeed.llm.quality import judge_quality, perplexities, train
+from sensorfeed.workspace import new_run_dir
 from tests.conftest import scale_dir
 
 TEXTS = ["the cat sat on the mat", "the dog sat on the log", "a cat and a dog sat", "the cat saw the dog", "a dog saw a cat on a mat", None]
@@ -105,3 +107,13 @@ def test_rare_ngrams_are_joined_and_copies_change_nothing(spark, monkeypatch):
     model = train(spark.createDataFrame([(t,) for t in TEXTS], "text string"))
     assert len(model.frequent[0]) == 0
     assert sorted(r["perplexity"] for r in perplexities(made, model).collect()) == pytest.approx(looked_up)
+
+
+def test_tables_of_ngrams_are_removed(spark):
+    folder = os.path.dirname(new_run_dir(spark, "any")).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    made = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    judged = judge_quality(made, made.selectExpr("doc_id", "1 quality", "0 toxic"))
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert left and not left & {"lessons", "ngrams", "contexts", "weights"}
+    assert judged.where("perplexity > 1").count() == len(TEXTS)
