@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sensorfeed.llm.quality import judge_quality, perplexities, train
+from sensorfeed.llm.quality import _sums, judge_quality, perplexities, train
 from sensorfeed.workspace import new_run_dir
 from tests.conftest import scale_dir
 
@@ -112,8 +112,23 @@ def test_rare_ngrams_are_joined_and_copies_change_nothing(spark, monkeypatch):
 def test_tables_of_ngrams_are_removed(spark):
     folder = os.path.dirname(new_run_dir(spark, "any")).removeprefix("file:")
     before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    tables = {t.name for t in spark.catalog.listTables()}
     made = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").withColumn("lang", F.lit("en"))
     judged = judge_quality(made, made.selectExpr("doc_id", "1 quality", "0 toxic"))
     left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
     assert left and not left & {"lessons", "ngrams", "contexts", "weights"}
+    assert {t.name for t in spark.catalog.listTables()} == tables
     assert judged.where("perplexity > 1").count() == len(TEXTS)
+
+
+def test_a_text_has_one_sum_however_many_parts_the_model_has(spark, monkeypatch):
+    monkeypatch.setattr("sensorfeed.llm.quality.FREQUENT", 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        model = train(spark.createDataFrame([(t,) for t in TEXTS], "text string"))
+        texts = spark.createDataFrame(list(enumerate(TEXTS)), "_text long, text string")
+        sums = _sums(texts, model, spark.sparkContext.broadcast(model.frequent)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((r["_text"], r["tokens"]) for r in sums) == [(i, len((t or "").split()) + 1) for i, t in enumerate(TEXTS)]
